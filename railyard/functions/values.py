@@ -42,7 +42,7 @@ def plain_int(c: Column) -> Column:
 def yyyymmdd_date(c: Column) -> Column:
     """Text YYYYMMDD → date; malformed or impossible dates (20260230) give NULL."""
     t = strip_ws(c)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def arrival_hour(c: Column) -> Column:

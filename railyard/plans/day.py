@@ -17,6 +17,7 @@ from railyard import config
 from railyard.functions.text import reduce_stop_name
 from railyard.operators import cleaning, ingest, lines, network, service, status
 from railyard.sources.tables import Feeds
+from railyard.storage import checkpointed
 
 
 @dataclass
@@ -27,15 +28,22 @@ class ServiceDay:
     service_date: str = config.DEFAULT_SERVICE_DATE
     first_hour: int = config.PEAK_FIRST_HOUR
     last_hour: int = config.PEAK_LAST_HOUR
+    # Catalogue resource ids as text (column dataset_id); listed feeds never landed are 'not found'.
+    listed: DataFrame | None = None
+    # Checkpoint the small shared tables (members, call groups, ledger) to cut plans short.
+    materialize: bool = True
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return checkpointed(df, name) if self.materialize else df
 
     # Ingest and validation -------------------------------------------------
     @cached_property
     def picked(self) -> DataFrame:
-        return ingest.archive_members(self.feeds.archives, self.feeds.members)
+        return self._keep(ingest.archive_members(self.feeds.archives, self.feeds.members), "members")
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return ingest.manifest(self.picked)
+        return self._keep(ingest.manifest(self.picked), "manifest")
 
     # Calendar --------------------------------------------------------------
     @cached_property
@@ -61,20 +69,21 @@ class ServiceDay:
 
         Names are reduced once per station, before any join with the calls.
         """
-        return self.stops_first.select(
+        return self._keep(self.stops_first.select(
             "dataset_id", F.col("stop_id").alias("station_id"),
             F.col("stop_name").alias("station_name"), F.col("stop_lat").alias("station_lat"),
             F.col("stop_lon").alias("station_lon"),
-            reduce_stop_name(F.col("stop_name")).alias("stop_name_red"))
+            reduce_stop_name(F.col("stop_name")).alias("stop_name_red")), "stations")
 
     @cached_property
     def routes_first(self) -> DataFrame:
         named = cleaning.route_name_fallback(self.feeds.routes, self.manifest)
-        return network.first_routes(named)
+        return self._keep(network.first_routes(named), "routes")
 
     @cached_property
     def agencies(self) -> DataFrame:
-        return cleaning.agency_defaults(self.feeds.agency, self.feeds.routes, self.manifest)
+        return self._keep(cleaning.agency_defaults(self.feeds.agency, self.feeds.routes, self.manifest),
+                          "agencies")
 
     @cached_property
     def route_agency(self) -> DataFrame:
@@ -97,7 +106,7 @@ class ServiceDay:
 
     @cached_property
     def groups(self) -> DataFrame:
-        return network.call_groups(self.calls, self.first_hour, self.last_hour)
+        return self._keep(network.call_groups(self.calls, self.first_hour, self.last_hour), "call-groups")
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -127,11 +136,13 @@ class ServiceDay:
         with_names = self.lines.join(
             self.station_names.select("dataset_id", "station_id", "stop_name_red"),
             ["dataset_id", "station_id"], "left")
-        return lines.station_line_pick(with_names)
+        return self._keep(lines.station_line_pick(with_names), "line-picks")
 
     # Status ----------------------------------------------------------------
-    def status(self, listed: DataFrame | None = None) -> DataFrame:
-        return status.feed_status(
+    @cached_property
+    def status(self) -> DataFrame:
+        """(dataset_id, result) for every landed or listed feed on the date."""
+        return self._keep(status.feed_status(
             self.feeds.archives, self.picked, self.manifest, self.feeds.stops,
             self.feeds.calendar, self.feeds.calendar_dates, self.services, self.peak_feeds,
-            listed=listed, service_date=self.service_date)
+            listed=self.listed, service_date=self.service_date), "status")

@@ -36,7 +36,7 @@ def test_golden_details(spark):
 
 def test_status_of_golden_feeds(spark):
     feeds = build_feeds(spark, GOLDEN)
-    status = {r.dataset_id: r.result for r in ServiceDay(feeds, "20260601").status().collect()}
+    status = {r.dataset_id: r.result for r in ServiceDay(feeds, "20260601").status.collect()}
     assert status == {"1": "success", "2": "success"}
 
 
