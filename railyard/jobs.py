@@ -18,9 +18,11 @@ from railyard.functions.values import plain_number, short_id, prefixed
 from railyard.operators import catalog as cat
 from railyard.operators import cleaning, coverage, ingest, lines, network, service
 from railyard.plans import report as rep
-from railyard.plans import stop_table
+from railyard.plans import snapshot as snap
+from railyard.plans import stop_table, summary
 from railyard.plans.day import ServiceDay
-from railyard.sources.tables import load_authorities, load_catalog, load_feeds
+from railyard.sources.tables import FEED_COLUMNS, load_authorities, load_catalog, load_feeds
+from railyard.storage import fresh_folder
 
 D = config.DEFAULT_SERVICE_DATE
 
@@ -386,3 +388,52 @@ def network_report(spark, root, service_date=D):
     res = cat.catalog_resources(load_catalog(spark, root), config.iso_date(service_date))
     obs = rep.observed_for(_day(spark, root, service_date, with_catalog=True))
     return rep.network_report(res, obs)
+
+
+def report_csv_export(spark, root, service_date=D, out_root=None):
+    """Write the network report as Parquet and flat CSV; return the CSV as read back."""
+    out_root = out_root or fresh_folder(spark, "report")
+    paths = rep.write_report(network_report(spark, root, service_date), out_root, service_date)
+    flat = rep.read_report_csv(spark, paths["csv"])
+    return flat.select("dataset_id", "resource_transport_id", "resource_features", "resource_modes",
+                       "covered_area", "offer_ids", "offer_names", "legal_owners", "start_date", "end_date",
+                       "agregat_resources_id", "service_dates_valid")
+
+
+def run_summary(spark, root, service_date=D):
+    """Per feed: status, station-route rows before the cross-feed steps, aggregate match."""
+    day = _day(spark, root, service_date, with_catalog=True)
+    res = cat.catalog_resources(load_catalog(spark, root), config.iso_date(service_date))
+    report = rep.network_report(res, rep.observed_for(day))
+    return summary.run_summary(day.status, day.picks, report)
+
+
+# Snapshot and history ---------------------------------------------------------------
+
+def raw_snapshot_load(spark, root, service_date=D, snapshot_root=None):
+    """Load every valid landed feed into the raw snapshot; return its stop-times table."""
+    snapshot_root = snapshot_root or fresh_folder(spark, "snapshot")
+    day = _day(spark, root, service_date)
+    snap.write_raw_snapshot(day.feeds, day.status, snapshot_root, service_date)
+    return snap.read_snapshot(spark, snapshot_root, "stop_times", service_date).select(
+        "dataset_id", "date_extraction", "row_no", *FEED_COLUMNS["stop_times"])
+
+
+def consolidate_tables(spark, root, service_date=D, snapshot_root=None, out_root=None):
+    """Load the raw snapshot, then consolidate each table of the date; return the stops."""
+    snapshot_root = snapshot_root or fresh_folder(spark, "snapshot")
+    out_root = out_root or fresh_folder(spark, "consolidated")
+    day = _day(spark, root, service_date)
+    snap.write_raw_snapshot(day.feeds, day.status, snapshot_root, service_date)
+    snap.consolidate(spark, snapshot_root, service_date, out_root)
+    return snap.read_consolidated(spark, out_root, "stops", service_date)
+
+
+def results_history_merge(spark, root, earlier_date="20260525", service_date=D, history_root=None):
+    """Build a history from two runs, then merge a new run of the later date into it."""
+    history_root = history_root or fresh_folder(spark, "history")
+    feeds = load_feeds(spark, root)
+    for d in (earlier_date, service_date):
+        snap.merge_history(stop_table.stop_service_table(feeds, d), history_root)
+    snap.merge_history(stop_table.stop_service_table(feeds, service_date), history_root)
+    return snap.read_history(spark, history_root, stop_table.OUTPUT_COLUMNS)
