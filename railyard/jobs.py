@@ -16,13 +16,13 @@ from railyard.functions.text import title_case as title
 from railyard.functions.values import agency_lang as lang
 from railyard.functions.values import plain_number, short_id, prefixed
 from railyard.operators import catalog as cat
-from railyard.operators import cleaning, coverage, ingest, lines, network, service
+from railyard.operators import classifier, cleaning, clusters, coverage, estimates, ingest, network, overlap, service
 from railyard.plans import report as rep
 from railyard.plans import snapshot as snap
 from railyard.plans import stop_table, summary
 from railyard.plans.day import ServiceDay
 from railyard.sources.tables import FEED_COLUMNS, load_authorities, load_catalog, load_feeds
-from railyard.storage import fresh_folder
+from railyard.storage import checkpointed, fresh_folder
 
 D = config.DEFAULT_SERVICE_DATE
 
@@ -437,3 +437,35 @@ def results_history_merge(spark, root, earlier_date="20260525", service_date=D,
         snap.merge_history(stop_table.stop_service_table(feeds, d), history_root)
     snap.merge_history(stop_table.stop_service_table(feeds, service_date), history_root)
     return snap.read_history(spark, history_root, stop_table.OUTPUT_COLUMNS)
+
+
+# Network-wide indicators --------------------------------------------------------------
+
+def station_clusters(spark, root):
+    """The same physical station across all feeds, grouped into clusters."""
+    return clusters.station_clusters(network.first_stops(load_feeds(spark, root).stops))
+
+
+def approx_distinct_stations(spark, root, service_date=D):
+    """Estimated distinct stations served per mode on the date."""
+    return estimates.approx_distinct_stations(stop_service_table(spark, root, service_date))
+
+
+def approx_peak_quantiles(spark, root, service_date=D):
+    """Approximate median and 90th percentile of peak frequency per mode."""
+    return estimates.approx_peak_quantiles(stop_service_table(spark, root, service_date))
+
+
+def aggregate_overlap(spark, root, service_date=D):
+    """Share of each local feed's station lines found again in its regional aggregate."""
+    day = _day(spark, root, service_date)
+    matches = cat.aggregate_match(cat.catalog_resources(load_catalog(spark, root)))
+    return overlap.aggregate_overlap(matches, day.picks, day.station_names)
+
+
+def route_mode_classifier(spark, root):
+    """Predicted transport mode of routes whose type code is unknown."""
+    f = load_feeds(spark, root)
+    features = classifier.route_features(f.routes, f.trips, f.stop_times, f.agency)
+    features = checkpointed(features, "route-features")
+    return classifier.predict_unknown(classifier.train(features), features)
