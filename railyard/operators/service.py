@@ -48,13 +48,15 @@ def clean_routes(routes: DataFrame) -> DataFrame:
 
 def active_trips(trips: DataFrame, services: DataFrame) -> DataFrame:
     """Distinct trips whose (feed, service) runs on the date."""
-    return clean_trips(trips).join(services, ["dataset_id", "service_id"], "left_semi")
+    t = clean_trips(trips)
+    return t.join(services, ["dataset_id", "service_id"], "left_semi").select(*t.columns)
 
 
 def active_routes(routes: DataFrame, trips_active: DataFrame) -> DataFrame:
     """Distinct routes with at least one active trip."""
-    return clean_routes(routes).join(trips_active.select("dataset_id", "route_id"),
-                                     ["dataset_id", "route_id"], "left_semi")
+    r = clean_routes(routes)
+    return r.join(trips_active.select("dataset_id", "route_id"), ["dataset_id", "route_id"],
+                  "left_semi").select(*r.columns)
 
 
 def service_span(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
