@@ -48,17 +48,28 @@ def first_routes(routes_named: DataFrame) -> DataFrame:
     return first_per_key(routes_named.where(F.col("route_id").isNotNull()), ["dataset_id", "route_id"])
 
 
-def stop_calls(stop_times_clean: DataFrame, trips_active: DataFrame, stations: DataFrame,
+def stop_calls(stop_times: DataFrame, trips_active: DataFrame, stations: DataFrame,
                routes_first: DataFrame) -> DataFrame:
     """Stop times of active trips with their station and route; orphans drop out.
 
-    The trip join comes first because it is the selective one: only trips of
-    the day survive it, so the later joins see fewer rows.
+    The trip join comes first because it is the selective one: only calls of
+    the day's trips survive it.  Repeated stop-time lines are removed after
+    it, on the joined rows (the trips are distinct rows, so this equals
+    removing them before), which lets the distinct reuse the join's
+    partitioning on (feed, trip) instead of shuffling every stop time twice.
+    Pickup and drop-off types default to regular after the distinct.
     """
-    trips = trips_active.where(F.col("trip_id").isNotNull()).select("dataset_id", "trip_id", "route_id")
+    used = ["dataset_id", "trip_id", "arrival_time", "stop_id", "stop_sequence", "pickup_type", "drop_off_type"]
+    trip_cols = [c for c in trips_active.columns if c not in ("dataset_id", "trip_id")]
+    trips = trips_active.where(F.col("trip_id").isNotNull()).select(
+        "dataset_id", "trip_id", *[F.col(c).alias(f"_t_{c}") for c in trip_cols])
     routes = routes_first.select("dataset_id", "route_id", "route_type", "route_short_name")
-    return (stop_times_clean
-            .join(trips, ["dataset_id", "trip_id"])
+    day_calls = (stop_times.where(F.col("trip_id").isNotNull()).select(*used)
+                 .join(trips, ["dataset_id", "trip_id"])
+                 .distinct()
+                 .fillna("0", subset=["pickup_type", "drop_off_type"])
+                 .withColumnRenamed("_t_route_id", "route_id"))
+    return (day_calls
             .join(stations.select("dataset_id", "stop_id", "station_id"), ["dataset_id", "stop_id"])
             .join(routes, ["dataset_id", "route_id"])
             .select(*CALL_COLUMNS))

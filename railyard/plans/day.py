@@ -102,7 +102,7 @@ class ServiceDay:
 
     @cached_property
     def calls(self) -> DataFrame:
-        return network.stop_calls(self.stop_times, self.trips_active, self.stations, self.routes_first)
+        return network.stop_calls(self.feeds.stop_times, self.trips_active, self.stations, self.routes_first)
 
     @cached_property
     def groups(self) -> DataFrame:
