@@ -469,3 +469,54 @@ def route_mode_classifier(spark, root):
     features = classifier.route_features(f.routes, f.trips, f.stop_times, f.agency)
     features = checkpointed(features, "route-features")
     return classifier.predict_unknown(classifier.train(features), features)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for simple per-table jobs.
+FEED_COUNTS_SQL = """
+WITH s AS (SELECT dataset_id, count(*) AS n FROM feed_stops GROUP BY 1),
+     r AS (SELECT dataset_id, count(*) AS n FROM feed_routes GROUP BY 1)
+SELECT coalesce(s.dataset_id, r.dataset_id) AS dataset_id, CAST(coalesce(s.n, 0) AS BIGINT) AS n_stops,
+       CAST(coalesce(r.n, 0) AS BIGINT) AS n_routes
+FROM s FULL OUTER JOIN r ON s.dataset_id = r.dataset_id
+"""
+
+AGENCY_LANG_SQL = """
+SELECT dataset_id, row_no, replace(nullif(upper(agency_lang), ''), 'FR-FR', 'FR') AS agency_lang FROM feed_agency
+"""
+
+DISTINCT_STOP_TIMES_SQL = """
+SELECT DISTINCT dataset_id, trip_id, arrival_time, departure_time, stop_id, stop_sequence, pickup_type,
+       drop_off_type, shape_dist_traveled FROM feed_stop_times
+"""
+
+STOP_TIME_DEFAULTS_SQL = """
+SELECT dataset_id, trip_id, arrival_time, stop_id, stop_sequence, coalesce(pickup_type, '0') AS pickup_type,
+       coalesce(drop_off_type, '0') AS drop_off_type
+FROM (SELECT DISTINCT dataset_id, trip_id, arrival_time, stop_id, stop_sequence, pickup_type, drop_off_type
+      FROM feed_stop_times WHERE trip_id IS NOT NULL)
+"""
+
+FIRST_STOP_PER_ID_SQL = """
+SELECT DISTINCT ON (dataset_id, stop_id) * FROM feed_stops WHERE stop_id IS NOT NULL
+ORDER BY dataset_id, stop_id, row_no
+"""
+
+PARENT_STATION_SQL = """
+SELECT dataset_id, stop_id, CASE WHEN parent_station IS NOT NULL AND parent_station <> '' THEN parent_station
+       ELSE stop_id END AS station_id
+FROM (SELECT DISTINCT ON (dataset_id, stop_id) * FROM feed_stops WHERE stop_id IS NOT NULL
+      ORDER BY dataset_id, stop_id, row_no)
+"""
+
+NAMESPACE_IDS_SQL = """
+SELECT dataset_id, row_no,
+  CASE WHEN trip_id <> '' THEN dataset_id || '_' || trip_id END AS trip_id,
+  CASE WHEN route_id <> '' THEN dataset_id || '_' || route_id END AS route_id,
+  CASE WHEN service_id <> '' THEN dataset_id || '_' || service_id END AS service_id
+FROM feed_trips
+"""
+
+FEED_DISCOVERY_SQL = """
+SELECT regexp_extract(path, '([^/]*)/gtfs\\.zip$', 1) AS dataset_id, path, length, modification_time
+FROM feed_archives WHERE regexp_matches(path, '(^|/)gtfs\\.zip$')
+"""

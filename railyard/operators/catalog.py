@@ -167,3 +167,14 @@ def aggregate_match(resources: DataFrame) -> DataFrame:
             .join(matched, ["catalog_pos", "resource_pos"], "left")
             .select("catalog_pos", "resource_pos", "resources_id",
                     F.col("a.id").alias("agregat_resources_id")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the catalogue flags.
+CATALOG_FLAGS_SQL = """
+SELECT catalog_pos,
+  coalesce(list_contains(sub_types, 'school'), false) AS is_scolaire,
+  coalesce(list_contains(sub_types, 'seasonal'), false) AS is_saisonnier,
+  coalesce(list_contains(tags, 'agrégat_region'), false) AS is_agregat,
+  covered_area[1].type AS categorie_geo
+FROM catalog_datasets
+"""

@@ -118,3 +118,30 @@ def daily_active_trips(trips: DataFrame, calendar: DataFrame, calendar_dates: Da
             .select("dataset_id", "day",
                     F.coalesce("n_services", F.lit(0)).cast("long").alias("n_services"),
                     F.coalesce("n_trips", F.lit(0)).cast("long").alias("n_trips")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the calendar jobs return.
+WEEKLY_SERVICES_SQL = """
+SELECT DISTINCT dataset_id, service_id FROM feed_calendar
+WHERE start_date <= '20260601' AND '20260601' <= end_date AND monday = '1' AND service_id IS NOT NULL
+"""
+
+ACTIVE_SERVICES_SQL = """
+SELECT dataset_id, service_id FROM (
+  SELECT dataset_id, service_id FROM feed_calendar
+  WHERE start_date <= '20260601' AND '20260601' <= end_date AND monday = '1' AND service_id IS NOT NULL
+  UNION
+  SELECT dataset_id, service_id FROM feed_calendar_dates
+  WHERE date = '20260601' AND exception_type = '1' AND service_id IS NOT NULL
+) s
+WHERE NOT EXISTS (SELECT 1 FROM feed_calendar_dates r WHERE r.dataset_id = s.dataset_id
+                  AND r.service_id = s.service_id AND r.date = '20260601' AND r.exception_type = '2')
+"""
+
+SERVICE_SPAN_SQL = """
+SELECT dataset_id, min(d) AS date_min, max(d) AS date_max FROM (
+  SELECT dataset_id, start_date AS d FROM feed_calendar
+  UNION ALL SELECT dataset_id, end_date FROM feed_calendar
+  UNION ALL SELECT dataset_id, date FROM feed_calendar_dates
+) GROUP BY dataset_id
+"""
