@@ -112,14 +112,15 @@ def route_name_fallback(routes: DataFrame, manifest: DataFrame) -> DataFrame:
 def agency_defaults(agency: DataFrame, routes: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every routed feed's agencies, with a placeholder for feeds that list none.
 
-    agency_id is '' when the agency header lacks it; the placeholder has
-    row_no NULL, agency_id '' and NULL name and language.
+    agency_id is '' when the agency header lacks it (a header that cannot be
+    read declares nothing); the placeholder has row_no NULL, agency_id '' and
+    NULL name and language.
     """
     feeds = routes.select("dataset_id").distinct()
     flags = column_flags(manifest, "agency", ["agency_id"])
     listed = (agency.join(feeds, "dataset_id", "left_semi").join(flags, "dataset_id", "left")
               .select("dataset_id", "row_no",
-                      F.when(F.coalesce(F.col("has_agency_id"), F.lit(True)), F.col("agency_id"))
+                      F.when(F.coalesce(F.col("has_agency_id"), F.lit(False)), F.col("agency_id"))
                       .otherwise(F.lit("")).alias("agency_id"),
                       "agency_name", "agency_lang"))
     placeholder = (feeds.join(agency.select("dataset_id"), "dataset_id", "left_anti")
@@ -137,7 +138,7 @@ def routes_with_agency(routes: DataFrame, agencies: DataFrame, manifest: DataFra
                        F.col("agency_id").alias("a"))).alias("first")))
     r = routes.join(flags, "dataset_id", "left").join(first, "dataset_id", "left")
     return (r.withColumn("agency_id",
-                         F.when(F.coalesce(F.col("has_agency_id"), F.lit(True)), F.col("agency_id"))
+                         F.when(F.coalesce(F.col("has_agency_id"), F.lit(False)), F.col("agency_id"))
                          .otherwise(F.col("first.a")))
             .drop("has_agency_id", "first"))
 

@@ -103,3 +103,11 @@ def stop_service_table(feeds: Feeds, service_date: str = config.DEFAULT_SERVICE_
     status = status if status is not None else day.status
     ok = status.where(F.col("result") == config.STATUS_SUCCESS)
     return dedup_grid(stop_rows(day, ok)).select(*OUTPUT_COLUMNS)
+
+
+def stop_service_table_sql() -> str:
+    """Reference SQL (DuckDB) stating the station-route table of 2026-06-01 over the landed tables."""
+    import os
+
+    with open(os.path.join(os.path.dirname(__file__), "stop_service_table.sql"), encoding="utf-8") as f:
+        return f.read()
