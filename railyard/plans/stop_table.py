@@ -111,3 +111,11 @@ def stop_service_table_sql() -> str:
 
     with open(os.path.join(os.path.dirname(__file__), "stop_service_table.sql"), encoding="utf-8") as f:
         return f.read()
+
+
+def feed_status_sql() -> str:
+    """Reference SQL (DuckDB) stating the status ledger of 2026-06-01 over the landed tables."""
+    import os
+
+    with open(os.path.join(os.path.dirname(__file__), "feed_status.sql"), encoding="utf-8") as f:
+        return f.read()
