@@ -114,7 +114,23 @@ class ServiceDay:
 
     @cached_property
     def peak_feeds(self) -> DataFrame:
-        return self.groups.where(F.col("n_peak") > 0).select("dataset_id").distinct()
+        """Feeds with peak calls, as far as the ledger needs them.
+
+        The ledger only asks this of feeds whose stop times declare no
+        stop_sequence, so unless the call groups are already built, the calls
+        are computed for those feeds alone (usually none), not for the network.
+        """
+        if "groups" in self.__dict__:
+            return self.groups.where(F.col("n_peak") > 0).select("dataset_id").distinct()
+        lacking = cleaning.per_feed(
+            self.manifest.where((F.col("table_name") == "stop_times") & F.col("readable")
+                                & ~F.array_contains("columns", "stop_sequence")).select("dataset_id").distinct())
+        def only(df):
+            return df.join(lacking, "dataset_id", "left_semi")
+
+        trips = service.active_trips(only(self.feeds.trips), self.services)
+        calls = network.stop_calls(only(self.feeds.stop_times), trips, self.stations, self.routes_first)
+        return network.peak_calls(calls, self.first_hour, self.last_hour).select("dataset_id").distinct()
 
     @cached_property
     def modes(self) -> DataFrame:

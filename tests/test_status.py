@@ -1,6 +1,7 @@
 """Each status is produced by one change to the first golden feed."""
 
 import copy
+import re
 
 import pytest
 
@@ -73,3 +74,15 @@ def test_success_variants(spark, change):
     else:
         feed["calendars.txt"] = feed.pop("calendar.txt")
     assert status_of(spark, feed)["1"] == "success"
+
+
+def test_processing_error_without_stop_sequence_when_peak_calls(spark):
+    feed = dict(FEED_1, **{"stop_times.txt": drop_column(FEED_1["stop_times.txt"], "stop_sequence")})
+    assert status_of(spark, feed)["1"] == "processing error"
+
+
+def test_no_sequence_without_peak_calls_is_success(spark):
+    # Every arrival moved out of the peak hours.
+    text = re.sub(r",0?[78]:", ",10:", drop_column(FEED_1["stop_times.txt"], "stop_sequence"))
+    feed = dict(FEED_1, **{"stop_times.txt": text})
+    assert status_of(spark, feed)["1"] == "success"
