@@ -119,3 +119,33 @@ def feed_status_sql() -> str:
 
     with open(os.path.join(os.path.dirname(__file__), "feed_status.sql"), encoding="utf-8") as f:
         return f.read()
+
+
+# Final statements over the reference SQL's steps, one per intermediate job of the station table.
+STEP_SELECTS = {
+    "active_trips": "SELECT * FROM trips_active",
+    "parent_station": "SELECT dataset_id, stop_id, station_id FROM stations",
+    "stop_calls": "SELECT * EXCLUDE (hour) FROM calls",
+    "peak_calls": "SELECT * FROM calls WHERE (pickup_type = '0' OR drop_off_type = '0') AND hour BETWEEN 7 AND 8",
+    "peak_counts": "SELECT * FROM peak_counts",
+    "peak_frequency": ("SELECT dataset_id, station_id, route_id, route_type, max(n) AS freq_ppm_max "
+                       "FROM peak_counts GROUP BY ALL"),
+    "on_demand_flags": "SELECT * FROM flags",
+    "station_route_pairs": "SELECT * FROM pairs",
+    "route_modes": ("SELECT DISTINCT dataset_id, route_id, route_type, label, CASE label WHEN 'train' THEN 1 "
+                    "WHEN 'métro' THEN 2 WHEN 'tramway' THEN 3 WHEN 'bus' THEN 4 WHEN 'bus TAD' THEN 4 "
+                    "ELSE 999 END AS priority FROM modes"),
+    "principal_line": ("SELECT dataset_id, station_id, route_id, route_short_name, label, freq_ppm_max "
+                       "FROM principal"),
+    "station_line_pick": ("SELECT dataset_id, station_id, route_id, route_short_name, label, freq_ppm_max, "
+                          "stop_name_red FROM picks"),
+    "hourly_calls": ("SELECT dataset_id, station_id, hour, count(*) AS n_calls, count(DISTINCT route_id) AS n_routes "
+                     "FROM calls WHERE hour IS NOT NULL GROUP BY ALL"),
+}
+
+
+def step_sql(name: str) -> str:
+    """Reference SQL (DuckDB) of one intermediate job: the station table's steps, then its own select."""
+    full = stop_service_table_sql()
+    steps = full[:full.rindex("\nSELECT stop_id,")]
+    return steps + "\n" + STEP_SELECTS[name] + "\n"
