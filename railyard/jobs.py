@@ -520,3 +520,8 @@ FEED_DISCOVERY_SQL = """
 SELECT regexp_extract(path, '([^/]*)/gtfs\\.zip$', 1) AS dataset_id, path, length, modification_time
 FROM feed_archives WHERE regexp_matches(path, '(^|/)gtfs\\.zip$')
 """
+
+
+def feed_freshness(spark, root, service_date=D):
+    """Days left before each validated feed's observed service period ends."""
+    return rep.feed_freshness(observed_networks(spark, root, service_date), service_date)

@@ -100,6 +100,8 @@ def stop_service_table(feeds: Feeds, service_date: str = config.DEFAULT_SERVICE_
     and route), so only the grid dedup runs.
     """
     day = day or ServiceDay(feeds, service_date)
+    # Build the call groups first: the ledger then reads its peak facts from them.
+    day.groups
     status = status if status is not None else day.status
     ok = status.where(F.col("result") == config.STATUS_SUCCESS)
     return dedup_grid(stop_rows(day, ok)).select(*OUTPUT_COLUMNS)
