@@ -135,3 +135,35 @@ def required_columns(members: DataFrame, rules=config.REQUIRED_COLUMNS) -> DataF
             .select("dataset_id", "table_name",
                     F.filter("need", lambda c: ~F.array_contains(F.col("columns"), c)).alias("missing"))
             .where(F.size("missing") > 0))
+
+
+# Final statements over the status ledger's reference SQL steps, one per ingest job.
+INGEST_SELECTS = {
+    "archive_members": "SELECT dataset_id, file_name, entry_name, entry_no, header_line FROM picked",
+    "table_aliases": (
+        "SELECT z.dataset_id, CASE WHEN bool_or(p.file_name = 'calendar.txt') THEN 'calendar' "
+        "WHEN bool_or(p.file_name = 'calendars.txt') THEN 'calendars' END AS calendar_source "
+        "FROM (SELECT DISTINCT dataset_id FROM readable_zip) z LEFT JOIN picked p USING (dataset_id) "
+        "GROUP BY z.dataset_id"),
+    "required_files": (
+        "SELECT dataset_id, array_to_string(list_filter(['stops', 'routes', 'trips', 'stop_times'], "
+        "lambda x: NOT list_contains(coalesce(fl.tables, []), x)), ',') AS missing "
+        "FROM (SELECT DISTINCT dataset_id FROM picked) LEFT JOIN fl USING (dataset_id) "
+        "WHERE missing <> ''"),
+    "required_columns": (
+        "SELECT dataset_id, table_name, list_filter(need, lambda c: NOT list_contains(names, c)) AS missing "
+        "FROM (SELECT *, CASE table_name WHEN 'stops' THEN ['stop_id'] WHEN 'routes' THEN ['route_id'] "
+        "WHEN 'trips' THEN ['trip_id', 'route_id'] WHEN 'stop_times' THEN ['trip_id', 'stop_id'] END AS need "
+        "FROM manifest) WHERE need IS NOT NULL AND len(list_filter(need, lambda c: NOT list_contains(names, c))) > 0"),
+}
+
+
+def ingest_sql(name: str) -> str:
+    """Reference SQL (DuckDB) of one ingest job: the ledger's steps, then its own select."""
+    import os
+
+    path = os.path.join(os.path.dirname(os.path.dirname(__file__)), "plans", "feed_status.sql")
+    with open(path, encoding="utf-8") as f:
+        full = f.read()
+    steps = full[:full.index("\nSELECT dataset_id, result FROM status")].rstrip()
+    return steps + "\n" + INGEST_SELECTS[name] + "\n"

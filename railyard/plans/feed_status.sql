@@ -6,10 +6,12 @@ disc AS (
   FROM feed_archives WHERE regexp_matches(path, '(^|/)gtfs\.zip$')),
 readable_zip AS (SELECT * FROM disc WHERE head = '\x50\x4B\x03\x04'::BLOB),
 entries AS (
-  SELECT z.dataset_id, m.entry_no, m.header_line, regexp_extract(m.entry_name, '[^/]*$', 0) AS file_name
+  SELECT z.dataset_id, m.entry_no, m.entry_name, m.header_line, regexp_extract(m.entry_name, '[^/]*$', 0) AS file_name
   FROM feed_members m JOIN readable_zip z ON m.archive_path = z.path),
 picked AS (
-  SELECT dataset_id, file_name, min({'e': entry_no, 'h': header_line}).h AS header_line
+  SELECT dataset_id, file_name, min({'e': entry_no, 'n': entry_name, 'h': header_line}).n AS entry_name,
+    min({'e': entry_no, 'n': entry_name, 'h': header_line}).e AS entry_no,
+    min({'e': entry_no, 'n': entry_name, 'h': header_line}).h AS header_line
   FROM entries
   WHERE file_name IN ('stop_times.txt', 'stops.txt', 'routes.txt', 'trips.txt', 'agency.txt',
                       'calendar.txt', 'calendars.txt', 'calendar_dates.txt')
