@@ -143,6 +143,17 @@ STEP_SELECTS = {
                           "stop_name_red FROM picks"),
     "hourly_calls": ("SELECT dataset_id, station_id, hour, count(*) AS n_calls, count(DISTINCT route_id) AS n_routes "
                      "FROM calls WHERE hour IS NOT NULL GROUP BY ALL"),
+    "dedup_exact": (
+        "SELECT stop_id, route_id, dataset_id, stop_name_red, route_short_name, route_type, agency_id, latitude, "
+        "longitude, freq_ppm_max FROM out_rows QUALIFY row_number() OVER (PARTITION BY stop_name_red, "
+        "route_short_name, route_type, latitude, longitude ORDER BY freq_ppm_max DESC, dataset_id, stop_id, "
+        "route_id) = 1"),
+    "dedup_identity": (
+        "SELECT * FROM (SELECT stop_id, route_id, dataset_id, stop_name_red, route_short_name, route_type, "
+        "agency_id, latitude, longitude, freq_ppm_max FROM out_rows QUALIFY row_number() OVER (PARTITION BY "
+        "stop_name_red, route_short_name, route_type, latitude, longitude ORDER BY freq_ppm_max DESC, dataset_id, "
+        "stop_id, route_id) = 1) QUALIFY row_number() OVER (PARTITION BY stop_id, stop_name_red, route_id, "
+        "agency_id ORDER BY freq_ppm_max DESC, dataset_id, stop_id, route_id) = 1"),
 }
 
 
