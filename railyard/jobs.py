@@ -525,3 +525,53 @@ FROM feed_archives WHERE regexp_matches(path, '(^|/)gtfs\\.zip$')
 def feed_freshness(spark, root, service_date=D):
     """Days left before each validated feed's observed service period ends."""
     return rep.feed_freshness(observed_networks(spark, root, service_date), service_date)
+
+STRIP_QUOTES_SQL = """
+SELECT dataset_id, row_no, replace(stop_id, '"', '') AS stop_id, replace(stop_code, '"', '') AS stop_code,
+  replace(stop_name, '"', '') AS stop_name, replace(stop_lat, '"', '') AS stop_lat,
+  replace(stop_lon, '"', '') AS stop_lon, replace(location_type, '"', '') AS location_type,
+  replace(parent_station, '"', '') AS parent_station, replace(wheelchair_boarding, '"', '') AS wheelchair_boarding
+FROM feed_stops
+"""
+
+DROP_NULL_KEYS_SQL = """
+SELECT dataset_id, row_no, trip_id, route_id, service_id FROM feed_trips
+WHERE nullif(trip_id, '') IS NOT NULL OR nullif(route_id, '') IS NOT NULL
+"""
+
+STOP_COORDINATES_SQL = """
+SELECT dataset_id, row_no,
+  CASE WHEN regexp_full_match(trim(stop_lat), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(stop_lat) AS DOUBLE) END AS latitude,
+  CASE WHEN regexp_full_match(trim(stop_lon), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(stop_lon) AS DOUBLE) END AS longitude
+FROM feed_stops
+"""
+
+STOP_DEFAULTS_SQL = """
+SELECT dataset_id, row_no, stop_id, coalesce(nullif(location_type, ''), '0') AS location_type,
+  nullif(parent_station, '') AS parent_station
+FROM feed_stops
+"""
+
+STATION_ATTRIBUTES_SQL = """
+WITH f AS (SELECT DISTINCT ON (dataset_id, stop_id) * FROM feed_stops WHERE stop_id IS NOT NULL
+           ORDER BY dataset_id, stop_id, row_no),
+p AS (SELECT dataset_id, stop_id, CASE WHEN parent_station <> '' THEN parent_station ELSE stop_id END AS station_id
+      FROM f)
+SELECT p.dataset_id, p.stop_id, p.station_id, s.stop_name AS station_name, s.stop_lat AS station_lat,
+  s.stop_lon AS station_lon
+FROM p LEFT JOIN f s ON s.dataset_id = p.dataset_id AND s.stop_id = p.station_id
+"""
+
+TYPED_CALENDAR_SQL = """
+SELECT dataset_id, row_no, service_id,
+  CASE WHEN regexp_full_match(trim(monday), '[+-]?[0-9]+') THEN TRY_CAST(trim(monday) AS INTEGER) END AS monday,
+  CASE WHEN regexp_full_match(trim(tuesday), '[+-]?[0-9]+') THEN TRY_CAST(trim(tuesday) AS INTEGER) END AS tuesday,
+  CASE WHEN regexp_full_match(trim(wednesday), '[+-]?[0-9]+') THEN TRY_CAST(trim(wednesday) AS INTEGER) END AS wednesday,
+  CASE WHEN regexp_full_match(trim(thursday), '[+-]?[0-9]+') THEN TRY_CAST(trim(thursday) AS INTEGER) END AS thursday,
+  CASE WHEN regexp_full_match(trim(friday), '[+-]?[0-9]+') THEN TRY_CAST(trim(friday) AS INTEGER) END AS friday,
+  CASE WHEN regexp_full_match(trim(saturday), '[+-]?[0-9]+') THEN TRY_CAST(trim(saturday) AS INTEGER) END AS saturday,
+  CASE WHEN regexp_full_match(trim(sunday), '[+-]?[0-9]+') THEN TRY_CAST(trim(sunday) AS INTEGER) END AS sunday,
+  CASE WHEN regexp_full_match(trim(start_date), '[0-9]{8}') THEN CAST(try_strptime(trim(start_date), '%Y%m%d') AS DATE) END AS start_date,
+  CASE WHEN regexp_full_match(trim(end_date), '[0-9]{8}') THEN CAST(try_strptime(trim(end_date), '%Y%m%d') AS DATE) END AS end_date
+FROM feed_calendar
+"""

@@ -178,3 +178,20 @@ SELECT catalog_pos,
   covered_area[1].type AS categorie_geo
 FROM catalog_datasets
 """
+
+CATALOG_WIDE_SQL = """
+SELECT c.catalog_pos, CAST(i - 1 AS INTEGER) AS resource_pos, c.id AS dataset_id, c.title AS dataset_title,
+  c.type AS dataset_type, c.publisher.name AS publisher, c.covered_area, c.updated AS dataset_updated,
+  c.resources[i].id AS resource_id, c.resources[i].title AS resource_title, c.resources[i].url AS resource_url,
+  c.resources[i].updated AS resource_updated
+FROM catalog_datasets c, LATERAL (SELECT unnest(range(1, len(c.resources) + 1)) AS i)
+WHERE upper(c.resources[i].format) = 'GTFS'
+"""
+
+CATALOG_OFFERS_SQL = """
+SELECT catalog_pos,
+  coalesce(list_filter(list_transform(offers, lambda o: o.identifiant_offre), lambda x: x IS NOT NULL), []::BIGINT[]) AS offer_ids,
+  coalesce(list_transform(list_filter(offers, lambda o: o.nom_commercial IS NOT NULL AND o.nom_commercial <> ''),
+                          lambda o: trim(o.nom_commercial)), []::VARCHAR[]) AS offer_names
+FROM catalog_datasets
+"""
