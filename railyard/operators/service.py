@@ -145,3 +145,32 @@ SELECT dataset_id, min(d) AS date_min, max(d) AS date_max FROM (
   UNION ALL SELECT dataset_id, date FROM feed_calendar_dates
 ) GROUP BY dataset_id
 """
+
+DAILY_ACTIVE_TRIPS_SQL = """
+WITH days AS (
+  SELECT strftime(d, '%Y%m%d') AS day, lower(dayname(d)) AS wd
+  FROM range(DATE '2026-05-25', DATE '2026-06-08', INTERVAL 1 DAY) t(d)),
+weekly AS (
+  SELECT c.dataset_id, d.day, c.service_id FROM feed_calendar c, days d
+  WHERE c.service_id IS NOT NULL AND c.start_date <= d.day AND d.day <= c.end_date
+    AND CASE d.wd WHEN 'monday' THEN c.monday WHEN 'tuesday' THEN c.tuesday WHEN 'wednesday' THEN c.wednesday
+                  WHEN 'thursday' THEN c.thursday WHEN 'friday' THEN c.friday WHEN 'saturday' THEN c.saturday
+                  ELSE c.sunday END = '1'),
+dated AS (
+  SELECT dataset_id, date AS day, service_id, exception_type FROM feed_calendar_dates
+  WHERE service_id IS NOT NULL AND date IN (SELECT day FROM days)),
+active AS (
+  SELECT * FROM (SELECT * FROM weekly
+                 UNION SELECT dataset_id, day, service_id FROM dated WHERE exception_type = '1') s
+  WHERE NOT EXISTS (SELECT 1 FROM dated r WHERE r.exception_type = '2' AND r.dataset_id = s.dataset_id
+                    AND r.day = s.day AND r.service_id = s.service_id)),
+trips AS (
+  SELECT DISTINCT dataset_id, route_id, service_id, trip_id, trip_headsign, direction_id, shape_id
+  FROM feed_trips WHERE trip_id IS NOT NULL OR route_id IS NOT NULL),
+feeds AS (SELECT dataset_id FROM feed_calendar UNION SELECT dataset_id FROM feed_calendar_dates)
+SELECT f.dataset_id, d.day,
+  (SELECT count(*) FROM active a WHERE a.dataset_id = f.dataset_id AND a.day = d.day) AS n_services,
+  (SELECT count(*) FROM trips t JOIN active a ON a.dataset_id = t.dataset_id AND a.service_id = t.service_id
+   WHERE t.dataset_id = f.dataset_id AND a.day = d.day) AS n_trips
+FROM feeds f, days d
+"""
