@@ -143,6 +143,21 @@ STEP_SELECTS = {
                           "stop_name_red FROM picks"),
     "hourly_calls": ("SELECT dataset_id, station_id, hour, count(*) AS n_calls, count(DISTINCT route_id) AS n_routes "
                      "FROM calls WHERE hour IS NOT NULL GROUP BY ALL"),
+    "agency_defaults": "SELECT dataset_id, row_no, agency_id, agency_name, agency_lang FROM agencies",
+    "route_name_fallback": (
+        "SELECT r.dataset_id, r.row_no, r.route_id, coalesce(nullif(CASE WHEN fl.routes_short THEN "
+        "r.route_short_name ELSE r.route_long_name END, ''), CASE WHEN fl.routes_long THEN r.route_long_name "
+        "ELSE r.route_short_name END) AS route_short_name, CASE WHEN fl.routes_long THEN r.route_long_name "
+        "ELSE r.route_short_name END AS route_long_name FROM feed_routes r JOIN fl USING (dataset_id) "
+        "WHERE fl.routes_short OR fl.routes_long"),
+    "route_agency": (
+        "SELECT r.dataset_id, r.route_id, r.agency_id, ab.agency_name, ab.agency_lang FROM ("
+        "SELECT f.dataset_id, f.route_id, CASE WHEN coalesce(fl.routes_agency_id, false) THEN f.agency_id "
+        "ELSE fa.agency_id END AS agency_id FROM (SELECT DISTINCT ON (dataset_id, route_id) * FROM feed_routes "
+        "WHERE route_id IS NOT NULL ORDER BY dataset_id, route_id, row_no) f LEFT JOIN fl USING (dataset_id) "
+        "LEFT JOIN first_agency fa USING (dataset_id) WHERE EXISTS (SELECT 1 FROM trips_active t "
+        "WHERE t.dataset_id = f.dataset_id AND t.route_id = f.route_id)) r "
+        "LEFT JOIN agency_by_id ab ON ab.dataset_id = r.dataset_id AND ab.agency_id = r.agency_id"),
     "dedup_exact": (
         "SELECT stop_id, route_id, dataset_id, stop_name_red, route_short_name, route_type, agency_id, latitude, "
         "longitude, freq_ppm_max FROM out_rows QUALIFY row_number() OVER (PARTITION BY stop_name_red, "
