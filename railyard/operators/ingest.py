@@ -150,6 +150,12 @@ INGEST_SELECTS = {
         "lambda x: NOT list_contains(coalesce(fl.tables, []), x)), ',') AS missing "
         "FROM (SELECT DISTINCT dataset_id FROM picked) LEFT JOIN fl USING (dataset_id) "
         "WHERE missing <> ''"),
+    "header_normalize": (
+        "SELECT n.dataset_id, replace(n.file_name, '.txt', '') AS table_name, CAST(i AS INTEGER) AS position, "
+        "string_split(replace(replace(p.header_line, chr(65279), ''), '\"', ''), ',')[i] AS raw_name, "
+        "n.names[i] AS column_name, len(list_distinct(n.names)) = len(n.names) AS readable "
+        "FROM named_files n JOIN picked p USING (dataset_id, file_name), "
+        "LATERAL (SELECT unnest(range(1, len(n.names) + 1)) AS i)"),
     "required_columns": (
         "SELECT dataset_id, table_name, list_filter(need, lambda c: NOT list_contains(names, c)) AS missing "
         "FROM (SELECT *, CASE table_name WHEN 'stops' THEN ['stop_id'] WHEN 'routes' THEN ['route_id'] "
