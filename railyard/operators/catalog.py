@@ -195,3 +195,27 @@ SELECT catalog_pos,
                           lambda o: trim(o.nom_commercial)), []::VARCHAR[]) AS offer_names
 FROM catalog_datasets
 """
+
+CATALOG_DISTINCT_RESOURCES_SQL = (
+    "SELECT DISTINCT ON (resource_id) resource_id, catalog_pos, resource_pos, dataset_id, dataset_title, "
+    "resource_url FROM (" + CATALOG_WIDE_SQL + ") ORDER BY resource_id, catalog_pos, resource_pos")
+
+AGGREGATES_BY_TITLE_SQL = (
+    "SELECT catalog_pos, resource_pos, dataset_id, dataset_title, resource_id FROM (" + CATALOG_WIDE_SQL
+    + ") WHERE regexp_matches(lower(dataset_title), 'agr[eé]gat')")
+
+REGION_CODE_SQL = """
+SELECT catalog_pos, resource_pos, dataset_title,
+  CASE strip_accents(translate(lower(tail), '-_', '  '))
+    WHEN 'centre val de loire' THEN '24' WHEN 'normandie' THEN '28' WHEN 'grand est' THEN '44'
+    WHEN 'pays de la loire' THEN '52' WHEN 'bretagne' THEN '53' WHEN 'nouvelle aquitaine' THEN '75'
+    WHEN 'auvergne rhone alpes' THEN '84' END AS region_code
+FROM (
+  SELECT *, CASE
+    WHEN position('interurbains des ' IN dataset_title) > 0
+      THEN substr(dataset_title, position('interurbains des ' IN dataset_title) + 17)
+    WHEN position('de ' IN dataset_title) > 0 THEN substr(dataset_title, position('de ' IN dataset_title) + 3)
+    WHEN position('du ' IN dataset_title) > 0 THEN substr(dataset_title, position('du ' IN dataset_title) + 3)
+    WHEN position('d''' IN dataset_title) > 0 THEN substr(dataset_title, position('d''' IN dataset_title) + 2)
+  END AS tail
+  FROM (""" + AGGREGATES_BY_TITLE_SQL + "))"
