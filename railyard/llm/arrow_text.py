@@ -73,3 +73,16 @@ def cut_at_spaces(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.nd
     pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1,
                                    [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
     return pieces, np.searchsorted(edges, bounds)
+
+
+def pack(numbers: np.ndarray, width: int = 4) -> bytes:
+    """Unsigned numbers of ``width`` bytes, compressed with equal bytes of all numbers side by side."""
+    planes = np.ascontiguousarray(numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, width: int = 4) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], width * n, "zstd", asbytes=True), np.uint8).reshape(width, n)
+    return np.ascontiguousarray(planes.T).view(f"<u{width}").reshape(-1)

@@ -27,19 +27,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.arrow_text import by_bytes, text_bytes
+from railyard.llm.arrow_text import by_bytes, pack, text_bytes, unpack
 from railyard.llm.token_counts import PIECES, load_tokenizer, read_vocabulary
 from railyard.sources.tables import table_path
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 VOCABULARY = "word_bpe_49k.json"
 #: The ASCII characters that separate words; rarer white space stays inside them, the tokenizer drops it.
 SPACES = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts, as numbers into the distinct ones, and the number of words of each text."""
+def _slice_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts, end to end, and the number of words of each text."""
     data, bounds = text_bytes(texts)
     inside = np.concatenate([[False], ~SPACES[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -47,12 +47,23 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     cuts = bounds[(bounds > 0) & (bounds < len(data))]
     cuts = np.unique(cuts[inside[cuts] & inside[cuts + 1]])
     starts, ends = np.union1d(edges[::2], cuts), np.union1d(edges[1::2], cuts)
-    # Spaces become pieces of their own, then every other piece is taken.
+    # Words and the spaces between them are pieces in turn; every other piece is taken.
     offsets = np.stack([starts, ends], 1).reshape(-1).astype(np.int64)
-    joined = pa.Array.from_buffers(pa.large_string(), max(len(offsets) - 1, 0),
+    pieces = pa.Array.from_buffers(pa.large_string(), max(len(offsets) - 1, 0),
                                    [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    words = joined.take(pa.array(np.arange(0, len(offsets), 2))) if len(offsets) else pa.array([], pa.large_string())
-    return words.dictionary_encode(), np.diff(np.searchsorted(starts, bounds))
+    return pieces.take(pa.array(np.arange(0, len(pieces), 2))), np.diff(np.searchsorted(starts, bounds))
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of all texts, most frequent first; the texts' words as numbers into them; words per text."""
+    slices = [_slice_words(texts.slice(start, 1000)) for start in range(0, len(texts), 1000)]
+    coded = pa.chunked_array([words for words, _ in slices], pa.large_string()).dictionary_encode().combine_chunks()
+    coded = coded.chunk(0) if isinstance(coded, pa.ChunkedArray) else coded
+    numbers = coded.indices.to_numpy()
+    order = np.argsort(-np.bincount(numbers, minlength=len(coded.dictionary)), kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+    return coded.dictionary.take(pa.array(order)), rank[numbers], np.concatenate([counts for _, counts in slices])
 
 
 def _name(batch: pa.RecordBatch) -> int:
@@ -65,9 +76,9 @@ def _name(batch: pa.RecordBatch) -> int:
     return int.from_bytes(digest.digest(), "little", signed=True)
 
 
-def _lists(values: np.ndarray | pa.Array, lengths: np.ndarray, kind: type = pa.ListArray) -> pa.Array:
+def _lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return kind.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values))
 
 
 def _block_words(parts: int, block_bytes: int):
@@ -75,16 +86,18 @@ def _block_words(parts: int, block_bytes: int):
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", block_bytes):
-            words = split_words(batch.column("text"))[0].dictionary
+            words = split_words(batch.column("text"))[0]
             if not len(words):
                 continue
             part = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             used, counts = np.unique(part, return_counts=True)
+            # Numbers rise within a part, so their steps are small and pack well.
+            steps = [pack(np.diff(x, prepend=0)) for x in np.split(order, np.cumsum(counts)[:-1])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used.astype(np.int32)), pa.array(np.full(len(used), _name(batch))),
-                 _lists(order.astype(np.int32), counts), _lists(words.take(pa.array(order)).cast(pa.string()), counts)],
-                ["part", "block", "number", "word"])
+                [pa.array(used.astype(np.int32)), pa.array(np.full(len(used), _name(batch))), pa.array(steps, pa.binary()),
+                 _lists(words.take(pa.array(order)).cast(pa.string()), counts)],
+                ["part", "block", "steps", "word"])
 
     return code
 
@@ -94,12 +107,11 @@ def _coded_texts(block_bytes: int):
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", block_bytes):
-            words, counts = split_words(batch.column("text"))
-            numbers = words.indices.to_numpy().astype(np.int32)
+            _, numbers, counts = split_words(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_name(batch)]), _lists(batch.column("row"), np.array([len(counts)])),
                  _lists(counts.astype(np.int32), np.array([len(counts)])),
-                 pa.array([pa.compress(numbers.tobytes(), "zstd", asbytes=True)], pa.binary())],
+                 pa.array([pack(numbers)], pa.binary())],
                 ["block", "row", "n_words", "numbers"])
 
     return code
@@ -123,8 +135,9 @@ def _encode_words(vocabulary: bytes):
         flat, bounds = taken.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)])
         edges = np.concatenate([[0], np.cumsum(per_block)])
         packed = [flat[bounds[a]:bounds[b]].tobytes() for a, b in zip(edges, edges[1:])]
-        return pa.table({"block": part.column("block"), "number": part.column("number"),
-                         "n_ids": _lists(lengths, per_block), "ids": pa.array(packed, pa.binary())})
+        counts = [pack(lengths[a:b]) for a, b in zip(edges, edges[1:])]
+        return pa.table({"block": part.column("block"), "steps": part.column("steps"),
+                         "n_ids": pa.array(counts, pa.binary()), "ids": pa.array(packed, pa.binary())})
 
     return encode
 
@@ -133,15 +146,18 @@ def _place_ids(wide: bool):
     """Exchange the numbers of a block's texts for the ids of their words."""
 
     def place(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
-        numbers = words.column("number").combine_chunks().flatten().to_numpy()
-        lengths = words.column("n_ids").combine_chunks().flatten().to_numpy()
+        if not len(words):  # texts without a word
+            rows = [row for text in texts.to_pylist() for row in text["row"]]
+            return pa.table({"row": pa.array(rows, pa.string()), "ids": _lists(np.zeros(0, np.int32), np.zeros(len(rows)))})
+        numbers = np.concatenate([np.cumsum(unpack(x)) for x in words.column("steps").to_pylist()])
+        lengths = np.concatenate([unpack(x) for x in words.column("n_ids").to_pylist()])
         flat = np.frombuffer(b"".join(words.column("ids").to_pylist()), "<u4" if wide else "<u2")
         ids = _lists(flat, lengths)
         where = np.empty(len(numbers), np.int64)
         where[numbers] = np.arange(len(numbers))
         rows, out = [], []
         for text in texts.to_pylist():
-            own = np.frombuffer(pa.decompress(text["numbers"], 4 * sum(text["n_words"]), "zstd", asbytes=True), np.int32)
+            own = unpack(text["numbers"])
             start = 0
             for row, n in zip(text["row"], text["n_words"]):
                 rows.append(row)
@@ -166,9 +182,9 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", block_
     wide = load_tokenizer(vocabulary).get_vocab_size() > 1 << 16
     rows = docs.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("row"), "text")
     words = rows.mapInArrow(_block_words(parts, block_bytes),
-                            "part int, block long, number array<int>, word array<string>")
+                            "part int, block long, steps binary, word array<string>")
     ids = words.groupBy("part").applyInArrow(_encode_words(vocabulary),
-                                             "block long, number array<int>, n_ids array<int>, ids binary")
+                                             "block long, steps binary, n_ids binary, ids binary")
     texts = rows.mapInArrow(_coded_texts(block_bytes), "block long, row array<string>, n_words array<int>, numbers binary")
     placed = texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_place_ids(wide), "row string, ids array<int>")
     return placed.select(F.nullif("row", F.lit("")).cast(docs.schema[key].dataType).alias(key), "ids")
