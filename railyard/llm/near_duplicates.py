@@ -31,6 +31,8 @@ from railyard.storage import checkpointed
 
 #: Words in an n-gram, and the least similarity of a link in percent of the union.
 WORDS, SIMILAR = 5, 80
+#: Members of a gram's main group that all others are compared with before everyone is.
+NEXT_LEADERS = 8
 #: Fragments that a document's set is cut into when pairs are compared.
 FRAGMENTS = 4
 
@@ -175,15 +177,31 @@ def _groups(nodes: DataFrame, similar: int) -> DataFrame:
     vertices = nodes.select(F.col("node").alias("id"))
     labels = connected_labels(vertices, links)
 
+    # Who is still apart from a gram's main group meets its least individual members, then everyone.
+    for members in (NEXT_LEADERS, None):
+        apart = _apart(keys, labels)
+        others = apart.filter("label != main").alias("x")
+        if members:  # one of each residue class, which a plain minimum finds
+            least = F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "node", "n", "own", "label")).alias("least")
+            apart = (apart.filter("label = main").groupBy("gram", F.pmod("node", F.lit(members))).agg(least)
+                     .select("gram", "least.*"))
+        left = (others.join(apart.alias("y"), "gram")
+                .filter((F.col("x.label") != F.col("y.label")) & _may_link("x", "y", similar))
+                .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+        more = _links(left, nodes, similar)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = connected_labels(vertices, links)
+    return labels
+
+
+def _apart(keys: DataFrame, labels: DataFrame) -> DataFrame:
+    """The nodes that share a gram with another group, each with the label of the gram's main group."""
     labelled = keys.join(labels.withColumnRenamed("id", "node"), "node")
     sizes = labelled.groupBy("gram", "label").agg(F.count("*").alias("rows"))
-    largest = sizes.groupBy("gram").agg(F.max(F.struct("rows", "label")).alias("most"), F.count("*").alias("labels")).filter("labels > 1")
-    apart = labelled.join(largest.select("gram", F.col("most.label").alias("main")), "gram")
-    left = (apart.filter("label != main").alias("x").join(apart.alias("y"), "gram")
-            .filter((F.col("x.label") != F.col("y.label")) & _may_link("x", "y", similar))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    more = _links(left, nodes, similar)
-    return labels if more.isEmpty() else connected_labels(vertices, links.unionByName(more))
+    main = (sizes.groupBy("gram").agg(F.max(F.struct("rows", "label")).alias("most"), F.count("*").alias("labels"))
+            .filter("labels > 1").select("gram", F.col("most.label").alias("main")))
+    return labelled.join(main, "gram")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, similar: int = SIMILAR) -> DataFrame:

@@ -149,7 +149,8 @@ def is_clean(q: Column) -> Column:
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns as they are."""
     judged = quality_signals(docs.withColumn("_given", F.struct("*")))
-    return judged.filter(is_clean(F.col("quality"))).select("_given.*")
+    # A generator drops the others; Spark would copy all signals into a filter and compute them anew for each use.
+    return judged.select(F.inline(F.when(is_clean(F.col("quality")), F.array("_given"))))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

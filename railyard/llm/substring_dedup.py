@@ -88,13 +88,16 @@ def _strings(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     return starts, document[starts], least[starts]
 
 
-def distinct_values(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct values, and the smallest and largest place of each."""
-    order = np.lexsort((places, values))
-    values, places = values[order], places[order]
-    new = np.concatenate([[True], values[1:] != values[:-1]]) if len(values) else np.zeros(0, bool)
+def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct values, the first and last entry that holds each, and each entry's distinct value."""
+    order = np.argsort(values, kind="stable")
+    ranked = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
     first = np.flatnonzero(new)
-    return values[new], places[first], places[np.append(first[1:], len(values)) - 1] if len(first) else places
+    at = np.empty(len(values), np.int32)
+    at[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ranked[first], order[first], order[np.append(first[1:], len(values))[:len(first)] - 1], at
 
 
 def dealt(bucket: int, values: np.ndarray, marks: np.ndarray, parts: int) -> pa.Table:
@@ -139,8 +142,9 @@ def _representatives(texts: pa.Table, length: int) -> tuple[np.ndarray, np.ndarr
         _, document, least = _strings(data, bounds, length)
         changes = np.concatenate([[True], (least[1:] != least[:-1]) | (document[1:] != document[:-1])])[:len(least)]
         found.append((least[changes], places[rows][document[changes]]))
-    values, low, high = distinct_values(*(np.concatenate(x) for x in zip(*found)))
-    return values, low != high
+    least, held_by = (np.concatenate(x) for x in zip(*found))
+    values, first, last, _ = distinct_values(least)  # the bucket's documents come in order
+    return values, held_by[first] != held_by[last]
 
 
 def _candidates(texts: pa.Table, answers: pa.Table, length: int):
@@ -209,16 +213,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, digest: bool = False)
         return dealt(key[0].as_py(), *_representatives(bucket, length), parts)
 
     def strings(key: tuple, bucket: pa.Table, answers: pa.Table) -> pa.Table:
-        values = distinct_values(*_candidates(bucket, answers, length)[:2])[0] if len(bucket) else np.zeros(0, np.uint64)
+        values = np.unique(_candidates(bucket, answers, length)[0])
         return dealt(key[0].as_py(), values, np.zeros(len(values), bool), parts)
 
     def cut(key: tuple, bucket: pa.Table, answers: pa.Table) -> pa.Table:
         kind = answers.column("kind").to_numpy()
         first, second = (answers.filter(pa.array(kind == k)) for k in (1, 2))
         values, places, rows, starts = _candidates(bucket, first, length)
-        distinct, lowest, _ = distinct_values(values, places)
-        at = np.searchsorted(distinct, values)
-        gone = _bits(second)[at] | (places > lowest[at]) if len(values) else np.zeros(0, bool)
+        _, lowest, _, at = distinct_values(values)
+        gone = _bits(second)[at] | (places > places[lowest][at]) if len(values) else np.zeros(0, bool)
         return _cut(bucket, rows[gone], starts[gone], length, digest)
 
     shared = texts.applyInArrow(representatives, SENT).groupBy("part").applyInArrow(_shared_elsewhere, ANSWER)
@@ -234,8 +237,9 @@ def _cut(texts: pa.Table, rows: np.ndarray, starts: np.ndarray, length: int, dig
     """Every text without the strings that start where told."""
     data, bounds = text_bytes(texts.column("text").combine_chunks())
     steps = np.zeros(len(data) + 1, np.int32)
-    np.add.at(steps, bounds[rows] + starts, 1)
-    np.add.at(steps, bounds[rows] + starts + length, -1)
+    at = bounds[rows] + starts  # no string is named twice
+    steps[at] += 1
+    steps[at + length] -= 1
     gone = np.cumsum(steps[:-1]) > 0
     removed, spans, kept = [], [], []
     for a, b in zip(bounds, bounds[1:]):
