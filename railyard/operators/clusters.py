@@ -50,7 +50,7 @@ def _edges(cells: DataFrame) -> DataFrame:
     return probes.join(cells, ["name", "cell_lat", "cell_lon"]).select("src", F.col("cell_id").alias("dst"))
 
 
-def connected_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label): the smallest id of each vertex's component, by min-label propagation.
 
     Each round takes the smallest label among a vertex and its neighbours, then
@@ -58,7 +58,7 @@ def connected_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10
     no label changes.
     """
     labels = checkpointed(vertices.select("id", F.col("id").alias("label")), "cluster-labels")
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (edges.join(labels.withColumnRenamed("id", "src"), "src")
                            .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl")))
         step = (labels.join(from_neighbours, "id", "left")
@@ -69,8 +69,7 @@ def connected_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():
-            break
-    return labels
+            return labels
 
 
 def station_clusters(stops_first: DataFrame, decimals: int = config.GRID_DECIMALS) -> DataFrame:
