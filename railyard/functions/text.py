@@ -6,6 +6,8 @@ inside whole-stage code generation; none calls back into Python.
 
 from __future__ import annotations
 
+import json
+import sys
 import unicodedata
 from functools import lru_cache
 from itertools import chain
@@ -15,17 +17,8 @@ from pyspark.sql import functions as F
 
 from railyard import config
 
-# Blocks whose characters are folded: Latin, Greek, Cyrillic, super- and subscripts,
-# Latin ligatures and full-width forms.
-_FOLD_BLOCKS = (
-    (0x00A0, 0x0250),
-    (0x0370, 0x0530),
-    (0x1E00, 0x2000),
-    (0x2070, 0x20A0),
-    (0x2150, 0x2190),
-    (0xFB00, 0xFB07),
-    (0xFF01, 0xFF5F),
-)
+# Korean syllables decompose into their own letters one to one, so they may stay as they are.
+_SYLLABLES = range(0xAC00, 0xD7A4)
 
 
 @lru_cache(maxsize=1)
@@ -37,8 +30,10 @@ def fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     (ligatures, fractions) are replaced one by one.
     """
     src, dst, multi = [], [], []
-    for cp in chain.from_iterable(range(a, b) for a, b in _FOLD_BLOCKS):
+    for cp in range(0x80, sys.maxunicode + 1):
         ch = chr(cp)
+        if cp in _SYLLABLES or not unicodedata.decomposition(ch):
+            continue
         base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
         if base == ch or not base:
             continue
@@ -55,7 +50,7 @@ def fold_accents(c: Column) -> Column:
     src, dst, multi = fold_tables()
     folded = F.translate(c, src, dst)
     # Expanding characters are rare: only strings holding one are split into characters.
-    expand = F.create_map(*chain.from_iterable((F.lit(ch), F.lit(base)) for ch, base in multi))
+    expand = F.from_json(F.lit(json.dumps(dict(multi))), "map<string,string>")
     pattern = "[" + "".join(ch for ch, _ in multi) + "]"
     per_char = F.array_join(F.transform(F.split(folded, ""),
                                         lambda ch: F.coalesce(F.try_element_at(expand, ch), ch)), "")

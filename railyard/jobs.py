@@ -21,7 +21,8 @@ from railyard.plans import report as rep
 from railyard.plans import snapshot as snap
 from railyard.plans import stop_table, summary
 from railyard.plans.day import ServiceDay
-from railyard.sources.tables import FEED_COLUMNS, load_authorities, load_catalog, load_feeds
+from railyard.sources import archives
+from railyard.sources.tables import FEED_COLUMNS, load_authorities, load_catalog, load_feeds, read_table
 from railyard.storage import checkpointed, fresh_folder
 
 D = config.DEFAULT_SERVICE_DATE
@@ -68,9 +69,7 @@ def first_stop_per_id(spark, root):
 
 def stop_defaults(spark, root):
     """Stops with default location type and parent station."""
-    feeds = load_feeds(spark, root)
-    day = ServiceDay(feeds)
-    return cleaning.stop_defaults(feeds.stops, day.manifest).select(
+    return cleaning.stop_defaults(load_feeds(spark, root).stops).select(
         "dataset_id", "row_no", "stop_id", "location_type", "parent_station")
 
 
@@ -266,6 +265,14 @@ def stop_service_table(spark, root, service_date=D):
 
 # Ingest and validation --------------------------------------------------------
 
+def feed_table_scan(spark, root):
+    """Every data line of the wanted files of the newly landed archives, cells by column name."""
+    files = read_table(spark, root, "archive_files")
+    ids = ingest.feed_discovery(archives.archive_listing(files)).select("dataset_id", F.col("path").alias("archive_path"))
+    return (archives.feed_table_rows(archives.archive_lines(files)).join(ids, "archive_path")
+            .select("dataset_id", "archive_path", "table_name", "row_no", "cells"))
+
+
 def feed_discovery(spark, root):
     return ingest.feed_discovery(load_feeds(spark, root).archives)
 
@@ -434,8 +441,8 @@ def results_history_merge(spark, root, earlier_date="20260525", service_date=D,
     history_root = history_root or fresh_folder(spark, "history")
     feeds = load_feeds(spark, root)
     for d in (earlier_date, service_date):
-        snap.merge_history(stop_table.stop_service_table(feeds, d), history_root)
-    snap.merge_history(stop_table.stop_service_table(feeds, service_date), history_root)
+        snap.merge_history(stop_table.stop_service_table(feeds, d), history_root, d)
+    snap.merge_history(stop_table.stop_service_table(feeds, service_date), history_root, service_date)
     return snap.read_history(spark, history_root, stop_table.OUTPUT_COLUMNS)
 
 
@@ -460,7 +467,7 @@ def aggregate_overlap(spark, root, service_date=D):
     """Share of each local feed's station lines found again in its regional aggregate."""
     day = _day(spark, root, service_date)
     matches = cat.aggregate_match(cat.catalog_resources(load_catalog(spark, root)))
-    return overlap.aggregate_overlap(matches, day.picks, day.station_names)
+    return overlap.aggregate_overlap(matches, day.picks, day.station_names, day.feeds.archives)
 
 
 def route_mode_classifier(spark, root):

@@ -85,7 +85,7 @@ def first_per_key(df: DataFrame, keys, order: str = "row_no") -> DataFrame:
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order, *rest]]).select(*df.columns)
 
 
-def stop_defaults(stops: DataFrame, manifest: DataFrame) -> DataFrame:
+def stop_defaults(stops: DataFrame) -> DataFrame:
     """location_type '0' when NULL or empty; parent_station NULL when absent or empty."""
     return stops.withColumns({
         "location_type": F.coalesce(blank_to_null(F.col("location_type")), F.lit("0")),

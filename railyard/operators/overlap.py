@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from railyard import config
 from railyard.functions.values import grid_cell, plain_number
+from railyard.operators.ingest import feed_discovery
 
 
-def aggregate_overlap(matches: DataFrame, picks: DataFrame, stations: DataFrame,
+def aggregate_overlap(matches: DataFrame, picks: DataFrame, stations: DataFrame, archives: DataFrame,
                       decimals: int = config.GRID_DECIMALS) -> DataFrame:
     """Per (local feed, aggregate feed) pair: the local feed's station-line rows, how many of
     them the aggregate also has (same reduced name, short name, label and station cell),
@@ -28,11 +29,13 @@ def aggregate_overlap(matches: DataFrame, picks: DataFrame, stations: DataFrame,
              .select("resources_id", "agregat_resources_id",
                      F.col("resources_id").cast("string").alias("local_id"),
                      F.col("agregat_resources_id").cast("string").alias("agg_id")))
-    landed = keyed.select("dataset_id").distinct()
+    landed = feed_discovery(archives).select("dataset_id").distinct()
     pairs = (pairs.join(landed.withColumnRenamed("dataset_id", "local_id"), "local_id", "left_semi")
              .join(landed.withColumnRenamed("dataset_id", "agg_id"), "agg_id", "left_semi"))
+    # A landed feed without service on the date has no rows and still makes a pair.
     local = pairs.join(keyed.withColumnRenamed("dataset_id", "local_id"), "local_id")
-    agg_keys = (keyed.select(F.col("dataset_id").alias("agg_id"), *key).distinct()
+    in_pairs = keyed.join(pairs.select(F.col("agg_id").alias("dataset_id")).distinct(), "dataset_id", "left_semi")
+    agg_keys = (in_pairs.select(F.col("dataset_id").alias("agg_id"), *key).distinct()
                 .withColumn("shared", F.lit(True)))
     joined = local.join(agg_keys, ["agg_id", *key], "left")
     counts = joined.groupBy("resources_id", "agregat_resources_id").agg(
