@@ -83,10 +83,11 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, count: str
     joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
     gone = F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["at"], r["at"] + r["size"] - 1))))
     step = joined.select(*[docs[c] for c in docs.columns], gone.alias("_gone"))
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
-    kept = F.filter(lines, lambda x: ~F.array_contains("_gone", x["i"]))
+    # A list of one gives the lines a name, so that the text is split once and lines are found by position.
+    kept = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda i: F.get(lines, i)))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
+        F.array_join(F.element_at(kept, 1), "\n"))
     columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     if count:
         columns.append(F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias(count))
