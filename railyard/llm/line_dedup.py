@@ -66,6 +66,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # The count of places, not of rows: a row that is stored twice is no copy of itself.
     first = (runs.groupBy("name", "size").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .filter("first != last").select("name", "size", "first"))
+    # Written, so that the join shuffles both sides anew and Spark can split a very common line's partition.
+    first = checkpointed(first, "first-runs")
     later = runs.join(first, ["name", "size"]).filter(place != F.col("first"))
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("at", "size")).alias("runs"))
 
