@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns of each feed table, in GTFS meaning; every one is a nullable string.
@@ -61,6 +62,21 @@ AUTHORITIES_SCHEMA = T.StructType([
 ])
 
 
+#: Catalogue records as published, after their place in the listing.
+CATALOG_SCHEMA = (
+    "catalog_pos bigint, id string, datagouv_id string, title string, slug string, page_url string, "
+    "type string, licence string, created_at string, updated string, "
+    "publisher struct<name:string,type:string>, "
+    "covered_area array<struct<type:string,name:string,insee:string>>, sub_types array<string>, "
+    "tags array<string>, offers array<struct<identifiant_offre:bigint,nom_commercial:string>>, "
+    "legal_owners array<struct<type:string,siren:string,name:string>>, "
+    "resources array<struct<id:bigint,datagouv_id:string,title:string,type:string,format:string,"
+    "is_available:boolean,updated:string,url:string,original_url:string,page_url:string,"
+    "community_resource_publisher:string,features:array<string>,modes:array<string>,filesize:bigint,"
+    "schema:struct<name:string,version:string>,"
+    "metadata:struct<start_date:string,end_date:string,stops_count:bigint>>>")
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a table under ``root``: ``<name>.parquet`` as a file or a folder."""
     return os.path.join(root, f"{name}.parquet")
@@ -110,6 +126,17 @@ def load_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "catalog_datasets")
 
 
+def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
+    """The catalogue as it is published: one JSON file with a list of dataset records.
+
+    ``catalog_pos`` is the record's place in the list.  Fields outside the schema are ignored and missing ones
+    are NULL; a file that is cut short, or a field of another type, raises when it is read.
+    """
+    records = (spark.read.schema(T.StructType(T.StructType.fromDDL(CATALOG_SCHEMA).fields[1:])).option("multiLine", True)
+               .option("mode", "FAILFAST").json(path))
+    return records.select(F.monotonically_increasing_id().alias("catalog_pos"), "*")
+
+
 def load_authorities(spark: SparkSession, root: str) -> DataFrame:
     """Transport authorities with their SIREN and region."""
     return read_table(spark, root, "authorities", AUTHORITIES_SCHEMA)

@@ -1,7 +1,12 @@
+import json
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from railyard.operators import catalog as cat
 from railyard.operators import coverage
+from railyard.sources.tables import read_catalog_json
 
 CATALOG_SCHEMA = (
     "catalog_pos bigint, id string, datagouv_id string, title string, slug string, page_url string, "
@@ -111,3 +116,22 @@ def test_duplicate_ids(spark):
         "resources_datagouv_id", F.when(F.col("resources_id") == 2, None).otherwise(F.col("resources_datagouv_id")))
     got = {r.resources_datagouv_id: r.n for r in cat.catalog_duplicate_ids(res).collect()}
     assert got == {"dg1": 2}
+
+
+def test_published_catalogue_is_read_in_order(spark, scratch_dir):
+    # Made-up records in the published form.
+    records = [{"id": "b", "title": "Réseau B", "unknown": 1, "publisher": {"name": "P", "type": "org"},
+                "resources": [{"id": 7, "format": "GTFS", "is_available": True, "metadata": {"stops_count": 3}}]},
+               {"id": "a", "title": None, "resources": []}]
+    path = os.path.join(scratch_dir, "catalogue.json")
+    with open(path, "w", encoding="utf-8") as file:
+        json.dump(records, file, indent=1)
+    catalog = read_catalog_json(spark, path)
+    assert [(r.catalog_pos, r.id, r.title) for r in catalog.collect()] == [(0, "b", "Réseau B"), (1, "a", None)]
+    found = cat.catalog_resources(catalog).first()
+    assert (found.resources_id, found.publisher_name, found.stops_count) == (7, "P", 3)
+
+    with open(path, "w", encoding="utf-8") as file:
+        file.write(json.dumps(records)[:-20])
+    with pytest.raises(Exception, match="FAILFAST|MALFORMED"):
+        read_catalog_json(spark, path).collect()
