@@ -9,7 +9,7 @@ into words, every distinct word is encoded once, and its ids return to the place
 3. numbers are exchanged for ids by position.
 
 A word crosses the network once per block, however often it occurs, so very common words make no hot
-spot.  Ids become text through a join with the vocabulary's pieces, a table of fixed size that every task
+spot.  Ids become text through a lookup in the vocabulary's pieces, a table of fixed size that every task
 holds.  Nothing depends on the table of distinct words fitting into one task.
 """
 
@@ -17,14 +17,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
-from hashlib import blake2b, sha256
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.llm.arrow_text import by_bytes, pack, text_bytes, unpack
@@ -142,38 +140,37 @@ def _encode_words(vocabulary: bytes):
     return encode
 
 
-def _place_ids(wide: bool):
+def _place_ids(wide: bool, packed: bool):
     """Exchange the numbers of a block's texts for the ids of their words."""
 
     def place(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
-        if not len(words):  # texts without a word
-            rows = [row for text in texts.to_pylist() for row in text["row"]]
-            return pa.table({"row": pa.array(rows, pa.string()), "ids": _lists(np.zeros(0, np.int32), np.zeros(len(rows)))})
-        numbers = np.concatenate([np.cumsum(unpack(x)) for x in words.column("steps").to_pylist()])
-        lengths = np.concatenate([unpack(x) for x in words.column("n_ids").to_pylist()])
-        flat = np.frombuffer(b"".join(words.column("ids").to_pylist()), "<u4" if wide else "<u2")
-        ids = _lists(flat, lengths)
-        where = np.empty(len(numbers), np.int64)
-        where[numbers] = np.arange(len(numbers))
-        rows, out = [], []
+        parts = words.to_pylist()
+        numbers = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(unpack(x["steps"])) for x in parts)]).astype(np.int64)
+        lengths = np.concatenate([np.zeros(0, np.uint32), *(unpack(x["n_ids"]) for x in parts)])
+        ids = _lists(np.frombuffer(b"".join(x["ids"] for x in parts), "<u4" if wide else "<u2"), lengths)
+        where = np.empty(len(numbers), np.int32)
+        where[numbers] = np.arange(len(numbers), dtype=np.int32)
+        rows, placed = [], []
         for text in texts.to_pylist():
-            own = unpack(text["numbers"])
-            start = 0
-            for row, n in zip(text["row"], text["n_words"]):
-                rows.append(row)
-                out.append(where[own[start:start + n]])
-                start += n
-        placed = [ids.take(pa.array(x)).flatten().to_numpy().astype(np.int32) for x in out]
-        return pa.table({"row": pa.array(rows, pa.string()),
-                         "ids": _lists(np.concatenate(placed) if placed else np.zeros(0, np.int32),
-                                       np.array([len(x) for x in placed], np.int64))})
+            rows += text["row"]
+            ends = np.cumsum(text["n_words"])[:-1]
+            placed += [ids.take(pa.array(where[own])).flatten().to_numpy().astype("<i4")
+                       for own in np.split(unpack(text["numbers"]), ends)]
+        out = {"row": pa.array(rows, pa.string()),
+               "ids": _lists(np.concatenate([np.zeros(0, np.int32), *placed]), np.array([len(x) for x in placed], np.int64))}
+        if packed:
+            out["packed"] = pa.array([x.tobytes() for x in placed], pa.binary())
+        return pa.table(out)
 
     return place
 
 
-def encode_texts(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", block_bytes: int = BLOCK_BYTES,
+                 packed: bool = False) -> DataFrame:
     """``key, ids``: the token ids of each row's ``text``, one row out per row in.
 
+    With ``packed``, a column of that name also holds them as little-endian 32-bit numbers, as token files do.
+
     The vocabulary must drop white space.  NULL and empty texts have no ids; NULL keys and repeated rows
     are kept; other columns are not carried; an empty table gives an empty table.
     """
@@ -186,55 +183,36 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", block_
     ids = words.groupBy("part").applyInArrow(_encode_words(vocabulary),
                                              "block long, steps binary, n_ids binary, ids binary")
     texts = rows.mapInArrow(_coded_texts(block_bytes), "block long, row array<string>, n_words array<int>, numbers binary")
-    placed = texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_place_ids(wide), "row string, ids array<int>")
-    return placed.select(F.nullif("row", F.lit("")).cast(docs.schema[key].dataType).alias(key), "ids")
+    placed = texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(
+        _place_ids(wide, packed), "row string, ids array<int>" + ", packed binary" * packed)
+    return placed.select(F.nullif("row", F.lit("")).cast(docs.schema[key].dataType).alias(key), *placed.columns[1:])
 
 
-@lru_cache(maxsize=2)
-def vocabulary_pieces(vocabulary: bytes) -> pa.Array:
-    """The piece of text of every id, by position; ids without one are NULL."""
+def vocabulary_pieces(vocabulary: bytes) -> list[str]:
+    """The piece of text of every id, by position; ids without one have an empty piece."""
     content = json.loads(vocabulary)
     pieces = {i: piece for piece, i in content["model"]["vocab"].items()}
     pieces |= {x["id"]: x["content"] for x in content["added_tokens"]}
-    return pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.string())
+    return [pieces.get(i, "") for i in range(max(pieces) + 1)]
 
 
-def decode_ids(encoded: DataFrame, vocabulary: bytes, digest: bool = False) -> DataFrame:
-    """``encoded`` with column ``decoded``: the pieces of its ``ids`` with spaces between.
+def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
+    """``encoded`` with the columns ``n_tokens`` and ``decoded``: the pieces of its ``ids`` with spaces between.
 
-    That is how a tokenizer without a decoder of its own joins them.  With ``digest``, the text is given by
-    its SHA-256, and ``ids`` by theirs as little-endian 32-bit numbers, for checks on large tables.
+    That is how a tokenizer without a decoder of its own joins them.  The pieces are one constant of the plan,
+    as large as the vocabulary, in which ids are looked up by position.
     """
-    names = [c for c in encoded.columns if c not in ("ids", "decoded")]
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = vocabulary_pieces(vocabulary)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
-                lists = batch.column("ids")
-                ids, lengths = lists.flatten(), lists.value_lengths()
-                offsets = pa.array(np.concatenate([[0], np.cumsum(lengths.to_numpy())]).astype(np.int32))
-                texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(ids)), " ")
-                if digest:
-                    flat, ends = ids.to_numpy().astype("<u4"), offsets.to_numpy()
-                    lists = pa.array([sha256(flat[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
-                    data, bounds = text_bytes(texts)
-                    texts = pa.array([sha256(data[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])], pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(c) for c in names], lengths.cast(pa.int64()), lists, texts.cast(pa.string())],
-                    [*names, "n_tokens", "ids", "decoded"])
-
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name in names]
-    ids = "string" if digest else "array<int>"
-    return (encoded.select(*[f"`{c}`" for c in names], "ids")
-            .mapInArrow(decode, ", ".join([*fields, "n_tokens long", f"ids {ids}", "decoded string"])))
+    # No piece holds a line feed, as the vocabulary drops white space.
+    pieces = F.split(F.lit("\n".join(vocabulary_pieces(vocabulary))), "\n")
+    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"),
+                                "decoded": F.array_join(F.transform("ids", lambda i: F.get(pieces, i)), " ")})
 
 
 def encoding_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Every document's number of tokens and the digests of its ids and of the text they decode to."""
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary, digest=True)
-    return decoded.select("doc_id", "n_tokens", F.col("ids").alias("ids_sha256"), F.col("decoded").alias("decoded_sha256"))
+    """Every document's number of tokens and the SHA-256 of its ids, as 32-bit numbers, and of the text they decode to."""
+    decoded = decode_ids(encode_texts(docs, vocabulary, packed=True), vocabulary)
+    return decoded.select("doc_id", "n_tokens", F.sha2("packed", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_encoding(spark: SparkSession, tables: str) -> DataFrame:
