@@ -1,15 +1,19 @@
 """Find licence notices in documents and name their family.
 
-A logistic regression over word pairs, trained on the notices below and on near misses, gives every paragraph
+A notice may stand on one line or wrap over several, so passages are judged: a line, or as many neighbouring
+lines as it takes to hold most word pairs of a notice.  A document whose whole text lacks them has no such
+passage and is not looked at line by line.
+
+A logistic regression over word pairs, trained on the notices below and on near misses, gives every passage
 a probability for each family and for being no licence at all.  The probability a family must reach is set
-on variants held back from training.  A prediction then has to be confirmed: the paragraph must hold most
+on variants held back from training.  A prediction then has to be confirmed: the passage must hold most
 word pairs of one of the family's notices.
-
-The model knows the word pairs of its notices only, so a paragraph without any of them needs no scoring.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -61,14 +65,21 @@ VARIANTS = 30
 CONFIRMED = 0.6
 
 
+def words(text: Column) -> Column:
+    """The words in lower case, without signs."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{Nd}]+"), lambda w: w != "")
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``; a list of one gives the value a name, so that it is computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def word_pairs(text: Column) -> Column:
     """The distinct pairs of neighbouring words, in lower case without signs."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{Nd}]+"), lambda w: w != "")
-    # A list of one gives the words a name, so that the text is split once.
-    pairs = F.transform(F.array(words), lambda w: F.zip_with(
+    return F.array_distinct(bind(words(text), lambda w: F.zip_with(
         F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))),
-        lambda a, b: F.concat(a, F.lit(" "), b)))
-    return F.array_distinct(F.element_at(pairs, 1))
+        lambda a, b: F.concat(a, F.lit(" "), b))))
 
 
 def training_texts(spark: SparkSession) -> DataFrame:
@@ -101,17 +112,67 @@ def train(spark: SparkSession) -> tuple[list[str], dict[str, list[float]], list[
     return families, dict(zip(known, weights)), model.interceptVector.toArray().tolist(), max(0.5, least)
 
 
+def passages(lines: Column, notices: Column) -> Column:
+    """Where notices stand in ``lines`` (structs ``paragraph, text, words``, none without words): structs ``first, last``.
+
+    A passage starts at a line and ends with the first one by which it holds enough of a notice.  It starts later
+    if it does without its first line, unless the notice's wording runs on from that line to the next; it goes
+    on for as long as the wording runs on.
+    """
+    longest = max(len(re.findall(r"\w+", t)) for texts in NOTICES.values() for t in texts)
+    joined = lambda a, b: word_pairs(F.array_join(F.transform(F.slice(lines, a, b - a + 1), lambda x: x["text"]), "\n"))
+    held = lambda a, b: bind(joined(a, b), lambda pairs: F.filter(notices, lambda n: holds(pairs, n)))
+    between = lambda a, b: F.aggregate(F.slice(lines, a + 1, F.greatest(b - a - 1, F.lit(0))), F.lit(0), lambda n, x: n + F.size(x["words"]))
+    up_to = lambda a: F.sequence(a, F.least(F.size(lines), a + longest - 1))
+
+    def runs_on(at: Column, by: Column) -> Column:
+        pair = F.concat_ws(" ", F.element_at(F.get(lines, at - 1)["words"], -1), F.get(F.get(lines, at)["words"], F.lit(0)))
+        return F.exists(by, lambda n: F.array_contains(n["pairs"], pair))
+
+    def whole(first: Column, enough: Column, by: Column) -> Column:
+        needed = (first == enough) | runs_on(first, by) | (F.size(held(first + 1, enough)) == 0)
+        last = F.aggregate(up_to(enough), enough, lambda end, at: F.when((end == at) & runs_on(at, by), at + 1).otherwise(end))
+        return F.when(needed, F.struct(first.alias("first"), last.alias("last")))
+
+    def starting(first: Column) -> Column:
+        enough = F.aggregate(up_to(first), F.lit(None).cast("int"), lambda end, at: F.when(end.isNotNull(), end).when(
+            (between(first, at) < longest) & (F.size(held(first, at)) > 0), at))
+        return bind(enough, lambda end: F.when(end.isNotNull(), bind(held(first, end), lambda by: whole(first, end, by))))
+
+    found = F.filter(F.transform(F.sequence(F.lit(1), F.size(lines)), starting), lambda x: x.isNotNull())
+    # A later start within a passage is part of it; only on its last line may another notice begin.
+    apart = lambda taken, x: (F.size(taken) == 0) | (
+        (x["first"] >= F.element_at(taken, -1)["last"]) & (x["last"] > F.element_at(taken, -1)["last"]))
+    return F.aggregate(found, F.array().cast("array<struct<first:int,last:int>>"),
+                       lambda taken, x: F.when(apart(taken, x), F.concat(taken, F.array(x))).otherwise(taken))
+
+
+def holds(pairs: Column, notice: Column) -> Column:
+    """Whether enough of the notice's word pairs are among ``pairs``."""
+    return F.size(F.array_intersect(notice["pairs"], pairs)) / F.size(notice["pairs"]) >= CONFIRMED
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
     """One row per licence notice: ``doc_id, paragraph, family, probability, confirmed_by, text``.
 
-    ``paragraph`` is the number of the line, from 0; ``confirmed_by`` the notice that resembles it most.  NULL,
-    empty and ordinary texts have no rows; repeated rows are searched each; other columns are not carried.
+    ``paragraph`` is the number of the notice's first line, from 0; ``text`` has all its lines, without those that
+    hold no word; ``confirmed_by`` is the notice that resembles it most.  NULL, empty and ordinary texts have no
+    rows; repeated rows are searched each; other columns are not carried.
     """
     families, weights, intercepts, least = train(docs.sparkSession)
     known = F.array(*map(F.lit, weights))
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(
-        i.alias("paragraph"), line.alias("text"), F.array_intersect(word_pairs(line), known).alias("pairs")))
-    found = docs.select("doc_id", F.inline(F.filter(lines, lambda x: F.size(x["pairs"]) > 0)))
+    notices = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(t).alias("notice"), word_pairs(F.lit(t)).alias("pairs"))
+                        for f, texts in NOTICES.items() for t in texts])
+    likely = bind(F.array_intersect(word_pairs(F.col("text")), known), lambda pairs: F.filter(notices, lambda n: holds(pairs, n)))
+    # What a generator returns is computed once; a filter on a plain column would compute it again.
+    some = docs.select("doc_id", "text", F.explode(F.array(likely)).alias("likely")).filter(F.size("likely") > 0)
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(
+        i.alias("paragraph"), line.alias("text"), words(line).alias("words"))), lambda x: F.size(x["words"]) > 0)
+    notice_lines = lambda x, of: F.slice(of, x["first"], x["last"] - x["first"] + 1)
+    found = some.select("doc_id", F.inline(bind(lines, lambda of: F.transform(passages(of, F.col("likely")), lambda x: F.struct(
+        F.get(of, x["first"] - 1)["paragraph"].alias("paragraph"),
+        F.array_join(F.transform(notice_lines(x, of), lambda line: line["text"]), "\n").alias("text"))))))
+    found = found.select("*", F.explode(F.array(F.array_intersect(word_pairs(F.col("text")), known))).alias("pairs"))
 
     table = F.create_map(*[x for pair, w in weights.items() for x in (F.lit(pair), F.array(*map(F.lit, w)))])
     rows = found.withColumn("weights", F.transform("pairs", lambda p: F.element_at(table, p)))
@@ -120,8 +181,6 @@ def find_licences(docs: DataFrame) -> DataFrame:
     total = reduce(add, [F.col("odds")[k] for k in range(len(families))])
     best = scored.withColumn("best", F.array_max(F.array(*[
         F.struct((F.col("odds")[k] / total).alias("probability"), F.lit(name).alias("family")) for k, name in enumerate(families)])))
-    notices = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(t).alias("notice"), word_pairs(F.lit(t)).alias("pairs"))
-                        for f, texts in NOTICES.items() for t in texts])
     likeness = F.array_max(F.transform(F.filter(notices, lambda n: n["family"] == F.col("best.family")), lambda n: F.struct(
         (F.size(F.array_intersect(n["pairs"], F.col("pairs"))) / F.size(n["pairs"])).alias("share"), n["notice"].alias("notice"))))
     return (best.filter((F.col("best.family") != NONE) & (F.col("best.probability") >= least)).withColumn("like", likeness)

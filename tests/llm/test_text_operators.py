@@ -177,6 +177,23 @@ def test_licence_notices(spark, docs):
     assert licences.find_licences(docs).count() == 0
 
 
+def test_wrapped_licence_notices(spark):
+    gpl = ("    This program is free software: you can redistribute it and/or modify\n"
+           "    it under the terms of the GNU General Public License as published by\n"
+           "    the Free Software Foundation, either version 3 of the License, or\n"
+           "    (at your option) any later version.")
+    mit = " * Permission is hereby granted, free of charge, to any person\n * obtaining a copy of this software and associated files"
+    texts = [(1, f"The end of the story\n\n{gpl}\n\nMore of the text"), (2, f"{mit}\nLicensed under the Apache\nLicense, Version 2.0"),
+             (3, "\n".join("Redistribution and use in source and binary forms, with or without modification, are permitted".split())),
+             (4, "Released under the MIT License\nReleased under the MIT License\nLicensed under CC BY 4.0\nof the"),
+             (5, "He was licensed under the\nold law of the\nMIT campus"),
+             (6, "Licensed under the MIT\nLicense. Licensed under the Apache\nLicense, Version 2.0")]
+    found = licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family, r.text.count("\n") + 1) for r in found) == [
+        (1, 2, "gpl", 3), (2, 0, "mit", 2), (2, 2, "apache", 2), (3, 0, "bsd", 14), (4, 0, "mit", 1), (4, 1, "mit", 1),
+        (4, 2, "creative-commons", 1), (6, 0, "mit", 2), (6, 1, "apache", 2)]
+
+
 def test_pipeline_stages_keep_columns(spark):
     import corpus_pipeline
 
