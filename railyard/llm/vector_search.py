@@ -42,8 +42,11 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
-def search_block(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query row, vector row) that hold every query's ``k`` best vectors and all that tie with them."""
+def search_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query row, vector row) that hold every query's ``k`` best vectors and all that tie with them.
+
+    ``own`` marks the pairs that take no part.
+    """
     sizes, lengths = np.abs(vectors), np.linalg.norm(queries.astype(float), axis=1)[:, None]
     scores, rest = np.zeros((len(queries), len(vectors))), vectors.astype(float)
     k = min(k, len(vectors))
@@ -53,8 +56,9 @@ def search_block(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.n
         rest -= segment
         # Rounding of very long vectors is covered by a margin far above it.
         open_by = lengths * np.linalg.norm(rest, axis=1) + 1e-9 * lengths * np.linalg.norm(vectors.astype(float), axis=1)
-        surely = np.partition(scores - open_by, len(vectors) - k, axis=1)[:, len(vectors) - k, None]
-        possible = scores + open_by >= surely
+        least = np.where(own, -np.inf, scores - open_by)
+        surely = np.partition(least, len(vectors) - k, axis=1)[:, len(vectors) - k, None]
+        possible = ~own & (scores + open_by >= surely)
         if possible.sum() <= FEW * len(queries):
             break
     return np.nonzero(possible)
@@ -62,23 +66,21 @@ def search_block(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.n
 
 def _search(k: int):
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        found = {name: [] for name in ("query_id", "vec_id", "score")}
+        found = {name: [] for name in ("query_id", "query_hash", "vec_id", "score")}
         if len(queries) and len(vectors):
             width = max(max(t.column("vector").combine_chunks().value_lengths().to_numpy()) for t in (queries, vectors))
             q, v = _matrix(queries.column("vector"), width), _matrix(vectors.column("vector"), width)
             qid, vid = queries.column("vec_id").to_numpy(), vectors.column("vec_id").to_numpy()
+            hashes = queries.column("query_hash").to_numpy()
             for start in range(0, len(q), 256):
                 part = slice(start, start + 256)
-                # One more than k, as a query may find itself.
-                at, hit = search_block(q[part], v, k + 1)
+                at, hit = search_block(q[part], v, qid[part, None] == vid, k)
                 at += start
                 score = (q[at] * v[hit]).sum(axis=1)
-                other = qid[at] != vid[hit]
-                at, hit, score = at[other], hit[other], score[other]
                 order = np.lexsort((vid[hit], -score, at))
                 at, hit, score = at[order], hit[order], score[order]
                 best = np.arange(len(at)) - np.searchsorted(at, at) < k
-                for name, values in (("query_id", qid[at]), ("vec_id", vid[hit]), ("score", score)):
+                for name, values in (("query_id", qid[at]), ("query_hash", hashes[at]), ("vec_id", vid[hit]), ("score", score)):
                     found[name].append(values[best])
         return pa.table({n: pa.array(np.concatenate(x) if x else np.zeros(0, np.int64)) for n, x in found.items()})
 
@@ -89,19 +91,20 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame
     """The ``k`` best other vectors of each query: ``query_id, rank, vec_id, score``, ties to the smaller id.
 
     Both tables have ``vec_id`` and ``vector`` (whole numbers).  Rows whose id or vector is NULL take no
-    part; a vector shorter than another counts as filled up with zeros; a repeated row is found twice; a
-    query never finds rows with its own id; with no vectors there are no results.
+    part; a vector shorter than another counts as filled up with zeros; a repeated vector is found twice, a
+    repeated query is asked once, and one id with several vectors has results for each; a query never finds
+    rows with its own id; with no vectors there are no results.
     """
     usable = lambda rows: rows.filter(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).select("vec_id", "vector")
     blocks = lambda rows, size: 1 + rows.count() // size
     n_queries, n_vectors = blocks(queries, BLOCK_QUERIES), blocks(vectors, BLOCK_VECTORS)
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
-    asked = usable(queries).withColumn("q", own(n_queries)).withColumn("v", every(n_vectors))
+    asked = usable(queries).distinct().withColumn("query_hash", F.xxhash64("vector")).withColumn("q", own(n_queries)).withColumn("v", every(n_vectors))
     held = usable(vectors).withColumn("v", own(n_vectors)).withColumn("q", every(n_queries))
     found = (asked.groupBy("q", "v").cogroup(held.groupBy("q", "v"))
-             .applyInArrow(_search(k), "query_id long, vec_id long, score long"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+             .applyInArrow(_search(k), "query_id long, query_hash long, vec_id long, score long"))
+    best = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -36,6 +36,14 @@ def test_search_equals_full_comparison(spark):
     assert vector_search.nearest_vectors(table.limit(0), table, 5).count() == 0
 
 
+def test_repeated_rows_leave_room_for_neighbours(spark):
+    # The query's own row is stored nine times and scores best.
+    rows = [(0, [100, 0])] * 9 + [(i, [50 - i, i]) for i in range(1, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = vector_search.nearest_vectors(table.where("vec_id = 0"), table, 5).collect()
+    assert sorted(map(tuple, got)) == [(0, i, i, 100 * (50 - i)) for i in range(1, 6)]
+
+
 def test_vectors_with_missing_components_are_left_out(spark):
     rows = spark.createDataFrame([(1, [0.5, -0.001]), (2, [None, 1.0]), (3, [float("nan")]), (4, [float("inf")]), (5, None)],
                                  "vec_id long, x array<float>")
