@@ -2,8 +2,9 @@
 
 Two histograms describe a document: its characters by class, and its words by the most common words of
 a language.  Each is compared with language references by Jensen-Shannon distance, which lies between 0
-(equal) and 1 (nothing in common); the nearest language counts.  Short documents hold too few words for
-the second histogram and are judged by the first alone.  Everything is a Spark expression over one scan.
+(equal) and 1 (nothing in common); the nearest language counts.  In short documents a number or an address
+shifts the first histogram, and the second is coarse: where the first leaves doubt, both have to be near, and
+texts full of symbols are rejected.  Everything is a Spark expression over one scan.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from railyard.sources.tables import table_path
 
 #: Documents with fewer words are rejected.
 MIN_WORDS = 50
-#: Documents with fewer words are not compared by their common words.
+#: Documents with fewer words are short: their common words alone do not make them clean.
 MIN_WORDS_FOR_HISTOGRAM = 150
 #: A document is clean if one of its histograms lies within this distance of a reference.
 MAX_CHARACTER_DISTANCE = 0.18
 MAX_WORD_DISTANCE = 0.20
-#: The same for the characters of a document too short for the other histogram.
+#: A short document may lie so far off by its characters if its common words lie within the second distance.
 MAX_SHORT_DISTANCE = 0.25
+MAX_SHORT_WORD_DISTANCE = 0.21
+#: Symbols that a short document may have for every hundred words.
+MAX_SHORT_SYMBOLS = 10
 
 #: Shares of characters in clean prose: small letters, capitals, digits, symbols, other signs, white space.
 CHARACTER_CLASSES = {
@@ -143,7 +147,10 @@ def is_clean(q: Column) -> Column:
     """The verdict on a document's signals: not failed outright and close to some language."""
     near = (q["character_distance"] <= MAX_CHARACTER_DISTANCE) | (q["word_distance"] <= MAX_WORD_DISTANCE)
     short = q["n_words"] < MIN_WORDS_FOR_HISTOGRAM
-    return ~base_failed(q) & F.when(short, q["character_distance"] <= MAX_SHORT_DISTANCE).otherwise(near)
+    near_short = (q["character_distance"] <= MAX_CHARACTER_DISTANCE) | (
+        (q["character_distance"] <= MAX_SHORT_DISTANCE) & (q["word_distance"] <= MAX_SHORT_WORD_DISTANCE))
+    few_symbols = 100 * q["n_symbols"] <= MAX_SHORT_SYMBOLS * q["n_words"]
+    return ~base_failed(q) & F.when(short, near_short & few_symbols).otherwise(near)
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:

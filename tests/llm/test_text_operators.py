@@ -95,6 +95,19 @@ def test_quality_verdict(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_short_texts_keep_prose_only(spark):
+    rng = random.Random(2)
+    rare = ["".join(rng.choices("aeinorst", k=rng.randint(4, 9))) for _ in range(300)]
+    prose = " ".join(rng.choice(["the", "of", "and", "to", "in"]) if i % 5 == 0 else rare[i] for i in range(90)) + "."
+    menu = [a + b[:3] for a, b in zip(rare[:70], rare[70:])]
+    # Made up: a long number as it stands in messages, and a menu torn out of a page.
+    texts = [(1, prose), (2, prose + " 4876689123053285 5551234567 20260601"), (3, " | ".join(menu)), (4, " // ".join(menu))]
+    judged = quality.quality_signals(spark.createDataFrame(texts, "doc_id long, text string"))
+    got = {r.doc_id: r for r in judged.select("doc_id", "quality.*", quality.is_clean(judged["quality"]).alias("kept")).collect()}
+    assert all(0.18 < got[i].character_distance < 0.25 for i in (2, 3, 4)), got
+    assert [i for i, r in sorted(got.items()) if r.kept] == [1, 2]
+
+
 def test_later_line_copies_go(spark, docs, empty):
     shared = "a line of more than five words\nshort\nanother line that also has many words"
     texts = [(1, f"first here\n{shared}\nend"), (2, f"{shared}\nsecond has words of its own too"), (3, "short\n\nshort"), (4, None),
