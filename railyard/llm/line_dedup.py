@@ -1,12 +1,12 @@
 """Delete later copies of line runs that repeat within or across documents.
 
 A document is a sequence of line ids.  Prefix doubling names its runs: a run of one line is named by the
-line, a run of 2, 4, 8… lines by the names of its halves.  Runs with one name are equal, which are the
-suffixes that share so long a prefix; all but the first of them, by document id and place, are copies.  A
-longer repeated run is the union of such runs, so its later copies go whole, and nothing is lost: the
-first copy of every line stays.
+line, a run of 2, 4, 8… lines by the names of its halves, and one of a length between by the longest such
+run at its start and the run of the lines left.  Runs with one name are equal, which are the suffixes that
+share so long a prefix; all but the first of them, by document id and place, are copies.  A longer repeated
+run goes as the union of the runs in it that hold enough words.  The first copy of every line stays.
 
-Doubling stays within a document and is an array expression; equal runs of all documents meet in one
+Naming stays within a document and is an array expression; equal runs of all documents meet in one
 aggregation that keeps a single row per name before anything is shuffled.
 """
 
@@ -32,31 +32,32 @@ def _words_up_to(line: Column, most: int) -> Column:
 def named_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """The runs of each document to compare: ``doc_id, text_hash, name, at, size``.
 
-    They are the shortest that hold enough words: a run with a half that holds enough, and whose other half
-    does too, is left out, as its halves stand for it.
+    They hold enough words.  A run that still does without its first line, and without its last, is left out, as
+    these two shorter runs stand for it.
     """
     keys = ("doc_id", "text_hash")
     runs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(
         F.split(F.coalesce("text", F.lit("")), "\n"), lambda line, i: F.struct(
-            F.xxhash64(line).alias("name"), _words_up_to(line, min_words).alias("words"), i.alias("at"),
-            F.lit(False).alias("covered"))).alias("runs_1"))
-    sizes = [1]
+            F.xxhash64(line).alias("name"), _words_up_to(line, min_words).alias("words"), i.alias("at"))).alias("runs_1"))
+    runs = runs.withColumn("runs_1", F.transform("runs_1", lambda r: F.struct(
+        r["name"].alias("name"), r["words"].alias("words"), r["words"].alias("first"), r["words"].alias("last"), r["at"].alias("at"))))
+    longest = 1 << (min_words - 1).bit_length()
     # Each step is a column of its own, so that it is computed once.
-    while sizes[-1] < min_words:
-        size = sizes[-1]
-        last = F.col(f"runs_{size}")
-        later = F.slice(last, size + 1, F.greatest(F.size(last) - size, F.lit(0)))
-        double = F.zip_with(last, later, lambda a, b: F.struct(
-            F.when(b.isNotNull(), F.xxhash64(a["name"], b["name"])).alias("name"), (a["words"] + b["words"]).alias("words"),
-            a["at"].alias("at"), ((a["words"] >= min_words) & (b["words"] >= min_words)).alias("covered")))
-        sizes.append(2 * size)
-        runs = runs.select("*", F.filter(double, lambda r: r["name"].isNotNull()).alias(f"runs_{2 * size}"))
+    for size in range(2, longest + 1):
+        start = 1 << (size - 1).bit_length() - 1
+        rest = F.col(f"runs_{size - start}")
+        later = F.slice(rest, start + 1, F.greatest(F.size(rest) - start, F.lit(0)))
+        both = F.zip_with(f"runs_{start}", later, lambda a, b: F.struct(
+            F.when(a.isNotNull() & b.isNotNull(), F.xxhash64(a["name"], b["name"])).alias("name"),
+            (a["words"] + b["words"]).alias("words"), a["first"].alias("first"), b["last"].alias("last"), a["at"].alias("at")))
+        runs = runs.select("*", F.filter(both, lambda r: r["name"].isNotNull()).alias(f"runs_{size}"))
 
     def chosen(size: int) -> Column:
-        enough = F.filter(f"runs_{size}", lambda r: (r["words"] >= min_words) & ~r["covered"])
+        enough = F.filter(f"runs_{size}", lambda r: (r["words"] >= min_words) & (
+            (r["words"] - r["first"] < min_words) | (r["words"] - r["last"] < min_words)))
         return F.transform(enough, lambda r: F.struct(r["name"].alias("name"), r["at"].alias("at"), F.lit(size).alias("size")))
 
-    return runs.select(*keys, F.inline(F.concat(*map(chosen, sizes))))
+    return runs.select(*keys, F.inline(F.concat(*map(chosen, range(1, longest + 1)))))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

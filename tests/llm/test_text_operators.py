@@ -120,6 +120,17 @@ def test_later_line_copies_go(spark, docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_later_copies_of_short_lines_go(spark):
+    for size in (3, 5, 6, 7):
+        signed = ["Ann Lee", "Sales desk", "Room nine", "Hall b", "Gate two", "Dock c", "Pier one"][:size]
+        if size > 3:
+            signed = [line.split()[0] if i < 5 else "" for i, line in enumerate(signed)]
+            signed = signed[:4] + signed[5:] + signed[4:5]
+        texts = [(i, "\n".join([f"text {i}", *signed, f"end {i}"])) for i in range(3)]
+        got = line_dedup.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"), count="gone")
+        assert sorted(map(tuple, got.collect())) == [(0, texts[0][1], 0), (1, "text 1\nend 1", size), (2, "text 2\nend 2", size)]
+
+
 def test_repeated_strings_go(docs, rows, empty, monkeypatch):
     lowest = -(1 << 63)
     texts = [(lowest if i is None else i, (t or "").encode()) for i, t, *_ in rows]
