@@ -24,6 +24,7 @@ from railyard.plans.day import ServiceDay
 from railyard.sources import archives
 from railyard.sources.tables import FEED_COLUMNS, load_authorities, load_catalog, load_feeds, read_table
 from railyard.storage import checkpointed, fresh_folder
+from railyard.streaming import landing
 
 D = config.DEFAULT_SERVICE_DATE
 
@@ -436,6 +437,21 @@ def consolidate_tables(spark, root, service_date=D, snapshot_root=None, out_root
     return snap.read_consolidated(spark, out_root, "stops", service_date)
 
 
+def landing_update(spark, root, service_date=D, snapshot_root=None):
+    """Take in newer archives as they land; return what changed per feed and table.
+
+    A new snapshot starts from the feed tables; an existing one is brought up to date.  The stream's checkpoint lies
+    beside the snapshot, so a later call goes on with the archives that landed since.
+    """
+    snapshot_root = snapshot_root or fresh_folder(spark, "snapshot")
+    if not snap.last_version(spark, snapshot_root):
+        snap.adopt_tables(load_feeds(spark, root), snapshot_root, service_date)
+    before = snap.last_version(spark, snapshot_root)
+    landing.start_landing(landing.archive_stream(spark, root), snapshot_root, f"{snapshot_root}/_landing",
+                          service_date).awaitTermination()
+    return snap.snapshot_changes(spark, snapshot_root, service_date, before)
+
+
 def results_history_merge(spark, root, earlier_date="20260525", service_date=D, history_root=None):
     """Build a history from two runs, then merge a new run of the later date into it."""
     history_root = history_root or fresh_folder(spark, "history")
