@@ -135,3 +135,15 @@ def region_code(title: Column, patterns=config.REGION_TITLE_PATTERNS,
     name = fold_accents(F.translate(F.lower(tail), "-_", "  "))
     m = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in regions.items()))
     return F.try_element_at(m, name)
+
+
+def whole_number(c: Column) -> Column:
+    """Text → long when it is an optionally signed run of digits once trimmed, else NULL."""
+    t = strip_ws(c)
+    return F.when(t.rlike(_INTEGER), t.try_cast("long"))
+
+
+def time_seconds(c: Column) -> Column:
+    """Seconds of a GTFS time H:MM:SS, hours above 23 kept; any other text gives NULL."""
+    parts = F.split(F.when(strip_ws(c).rlike(r"^[0-9]+:[0-5][0-9]:[0-5][0-9]$"), strip_ws(c)), ":")
+    return (parts[0].try_cast("long") * 3600 + parts[1].cast("long") * 60 + parts[2].cast("long"))

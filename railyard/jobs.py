@@ -16,7 +16,7 @@ from railyard.functions.text import title_case as title
 from railyard.functions.values import agency_lang as lang
 from railyard.functions.values import plain_number, short_id, prefixed
 from railyard.operators import catalog as cat
-from railyard.operators import classifier, cleaning, clusters, coverage, estimates, ingest, network, overlap, service
+from railyard.operators import classifier, cleaning, clusters, coverage, estimates, ingest, journeys, network, overlap, service, shapes
 from railyard.plans import report as rep
 from railyard.plans import snapshot as snap
 from railyard.plans import stop_table, summary
@@ -486,6 +486,19 @@ def aggregate_overlap(spark, root, service_date=D):
     return overlap.aggregate_overlap(matches, day.picks, day.station_names, day.feeds.archives)
 
 
+def earliest_arrivals(spark, root, service_date=D, start="07:00:00"):
+    """Stations within reach of each feed's busiest station from ``start`` on, with the shortest travel time."""
+    calls = journeys.timed_calls(_day(spark, root, service_date).calls)
+    hours, minutes, seconds = map(int, start.split(":"))
+    return journeys.earliest_arrivals(calls, journeys.busiest_stations(calls), hours * 3600 + minutes * 60 + seconds)
+
+
+def route_length_speed(spark, root, service_date=D):
+    """Length of each route's longest drawn shape on the date, and its commercial speed."""
+    day = _day(spark, root, service_date)
+    return shapes.route_length_speed(read_table(spark, root, "feed_shapes"), day.trips_active, day.feeds.stop_times)
+
+
 def route_mode_classifier(spark, root):
     """Predicted transport mode of routes whose type code is unknown."""
     f = load_feeds(spark, root)
