@@ -469,6 +469,15 @@ def station_clusters(spark, root):
     return clusters.station_clusters(network.first_stops(load_feeds(spark, root).stops))
 
 
+def station_clusters_report(spark, root, service_date=D):
+    """Feeds, modes and peak frequency of each physical station, to rank those that feeds repeat."""
+    day = _day(spark, root, service_date)
+    resources = cat.catalog_resources(load_catalog(spark, root), config.iso_date(service_date))
+    aggregates = resources.where("is_agregat").select(F.col("resources_id").cast("string").alias("dataset_id"))
+    day.groups
+    return clusters.clusters_report(clusters.station_clusters(day.stops_first), day.pairs, day.modes, aggregates)
+
+
 def approx_distinct_stations(spark, root, service_date=D):
     """Estimated distinct stations served per mode on the date."""
     return estimates.approx_distinct_stations(stop_service_table(spark, root, service_date))

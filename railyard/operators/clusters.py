@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from railyard import config
 from railyard.functions.text import reduce_stop_name
 from railyard.functions.values import grid_cell, plain_number, prefixed
+from railyard.operators.ranking import numbered
 from railyard.storage import checkpointed
 
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
@@ -80,3 +81,28 @@ def station_clusters(stops_first: DataFrame, decimals: int = config.GRID_DECIMAL
     with_cell = nodes.join(cells, ["name", "cell_lat", "cell_lon"])
     return (with_cell.join(labels.withColumnRenamed("id", "cell_id"), "cell_id")
             .select("dataset_id", "stop_id", F.col("label").alias("cluster_id")))
+
+
+def clusters_report(clusters: DataFrame, pairs: DataFrame, modes: DataFrame, aggregates: DataFrame) -> DataFrame:
+    """What each cluster of one physical station gathers, ranked where local and aggregate feeds repeat each other.
+
+    ``pairs`` and ``modes`` are the station-route pairs and route labels of a day, ``aggregates`` the ids of regional
+    aggregate feeds (``dataset_id``).  Frequencies are not summed, since feeds repeat the same service.
+    """
+    served = (pairs.join(modes.select("dataset_id", "route_id", "label"), ["dataset_id", "route_id"])
+              .groupBy("dataset_id", F.col("station_id").alias("stop_id"))
+              .agg(F.max("freq_ppm_max").alias("freq"), F.collect_set("label").alias("labels")))
+    marked = aggregates.select("dataset_id").distinct().withColumn("is_aggregate", F.lit(True))
+    rows = clusters.join(served, ["dataset_id", "stop_id"], "left").join(marked, "dataset_id", "left")
+    report = rows.groupBy("cluster_id").agg(
+        F.count("*").alias("n_stops"), F.array_sort(F.collect_set("dataset_id")).alias("datasets"),
+        F.size(F.collect_set(F.when(F.col("is_aggregate"), F.col("dataset_id")))).cast("long").alias("n_aggregate_feeds"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("labels")))).alias("modes"),
+        F.coalesce(F.max("freq"), F.lit(0)).cast("long").alias("freq_ppm_max"))
+    report = checkpointed(report.withColumn("n_local_feeds", F.size("datasets") - F.col("n_aggregate_feeds")), "clusters")
+    repeated = report.where("n_local_feeds > 0 AND n_aggregate_feeds > 0")
+    ranks = numbered(repeated.select("cluster_id", "freq_ppm_max", F.size("datasets").alias("n_feeds")),
+                     [F.desc("freq_ppm_max"), F.desc("n_feeds"), F.asc("cluster_id")], "duplicate_rank")
+    return (report.join(ranks.select("cluster_id", "duplicate_rank"), "cluster_id", "left")
+            .select("cluster_id", "n_stops", "datasets", "n_local_feeds", "n_aggregate_feeds", "modes", "freq_ppm_max",
+                    "duplicate_rank"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,15 +126,21 @@ def load_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "catalog_datasets")
 
 
-def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
-    """The catalogue as it is published: one JSON file with a list of dataset records.
+def read_catalog_json(spark: SparkSession, path: str, page_number: str = r"(\d+)[^\d/]*$") -> DataFrame:
+    """The catalogue as it is published: a JSON file with a list of dataset records, or a folder of such pages.
 
-    ``catalog_pos`` is the record's place in the list.  Fields outside the schema are ignored and missing ones
-    are NULL; a file that is cut short, or a field of another type, raises when it is read.
+    ``catalog_pos`` puts records in the order of the listing: by page, then by place in the page.  ``page_number``
+    finds a page's number in its path, by default the last one in its file name (``page-2.json`` comes before
+    ``page-10.json``).  Fields outside the schema
+    are ignored and missing ones are NULL; a file that is cut short, or a field of another type, raises when it is read.
     """
-    records = (spark.read.schema(T.StructType(T.StructType.fromDDL(CATALOG_SCHEMA).fields[1:])).option("multiLine", True)
-               .option("mode", "FAILFAST").json(path))
-    return records.select(F.monotonically_increasing_id().alias("catalog_pos"), "*")
+    schema = T.StructType(T.StructType.fromDDL(CATALOG_SCHEMA).fields[1:])
+    records = (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+               .select("*", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row")))
+    # One task reads a page from its first record to its last, so row ids ascend within it.
+    place = F.row_number().over(Window.partitionBy("file").orderBy("row")) - 1
+    page = F.coalesce(F.regexp_extract("file", page_number, 1).try_cast("long"), F.lit(0))
+    return records.select((F.shiftleft(page, 32) + place).alias("catalog_pos"), *schema.names)
 
 
 def load_authorities(spark: SparkSession, root: str) -> DataFrame:
