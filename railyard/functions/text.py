@@ -65,8 +65,8 @@ def strip_ws(c: Column) -> Column:
 
 
 def strip_quotes(c: Column) -> Column:
-    """Remove every double-quote character."""
-    return F.translate(c, '"', "")
+    """Remove every double-quote character; text without one is passed on as it is."""
+    return F.replace(c, F.lit('"'), F.lit(""))
 
 
 def slugify(c: Column) -> Column:

@@ -245,7 +245,7 @@ _DEDUP_COLUMNS = ["stop_id", "route_id", "dataset_id", "stop_name_red", "route_s
 
 
 def _success_rows(spark, root, service_date):
-    day = _day(spark, root, service_date)
+    day = ServiceDay(cleaning.clean_feeds(load_feeds(spark, root)), service_date)
     ok = day.status.where(F.col("result") == config.STATUS_SUCCESS)
     return stop_table.stop_rows(day, ok)
 

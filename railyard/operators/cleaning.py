@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from railyard.functions.text import strip_quotes as _strip
 from railyard.functions.values import blank_to_null, plain_int, prefixed, yyyymmdd_date
-from railyard.sources.tables import FEED_COLUMNS
+from railyard.sources.tables import FEED_COLUMNS, Feeds
 
 # Ids that get a feed prefix, per table.
 ID_COLUMNS = {
@@ -48,6 +48,11 @@ def strip_quotes(df: DataFrame, keep=("dataset_id",)) -> DataFrame:
         for f in df.schema.fields])
 
 
+def clean_feeds(feeds: Feeds) -> Feeds:
+    """All feed tables with '"' removed from every cell."""
+    return feeds.with_tables(**{t: strip_quotes(feeds.table(t)) for t in FEED_COLUMNS})
+
+
 def namespace_ids(df: DataFrame, table: str) -> DataFrame:
     """Prefix every id of ``table`` with its feed id; NULL and '' stay NULL."""
     ids = [c for c in ID_COLUMNS[table] if c in df.columns]

@@ -8,16 +8,18 @@ rounded coordinates), keeping the most frequent.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard import config
 from railyard.functions.text import title_case
 from railyard.functions.values import agency_lang, grid_cell, plain_number, prefixed, short_id
-from railyard.operators.cleaning import per_feed
+from railyard.operators.cleaning import clean_feeds, per_feed
 from railyard.operators.lines import best_per_group, rare_mode_relabel
 from railyard.plans.day import ServiceDay
-from railyard.sources.tables import Feeds
+from railyard.sources.tables import FEED_COLUMNS, Feeds
 
 OUTPUT_COLUMNS = ["stop_id", "stop_name", "stop_name_red", "route_id", "route_type", "route_short_name",
                   "route_long_name", "agency_id", "agency_name", "agency_lang", "freq_ppm_max", "ligne_ad",
@@ -59,7 +61,8 @@ def stop_rows(day: ServiceDay, feeds: DataFrame | None = None) -> DataFrame:
         "route_type",
         "route_short_name",
         title_case(F.col("route_long_name")).alias("route_long_name"),
-        "agency_id", "agency_name",
+        # The placeholder '' of feeds without agencies stays as it is.
+        F.coalesce(prefixed(ds, F.col("agency_id")), "agency_id").alias("agency_id"), "agency_name",
         agency_lang(F.col("agency_lang")).alias("agency_lang"),
         F.col("freq_ppm_max").cast("long").alias("freq_ppm_max"),
         "ligne_ad", "ligne_ad_partiel",
@@ -95,11 +98,12 @@ def stop_service_table(feeds: Feeds, service_date: str = config.DEFAULT_SERVICE_
                        day: ServiceDay | None = None, status: DataFrame | None = None) -> DataFrame:
     """One row per station and principal route of all successful feeds on the date.
 
+    Quotes left in cells are removed first; a ``day`` that is given should be built on clean feeds.
     Exact duplicates and identity duplicates are implied by the grid step
     (equal coordinates share a cell and rows are already unique per station
     and route), so only the grid dedup runs.
     """
-    day = day or ServiceDay(feeds, service_date)
+    day = day or ServiceDay(clean_feeds(feeds), service_date)
     # Build the call groups first: the ledger then reads its peak facts from them.
     day.groups
     status = status if status is not None else day.status
@@ -107,14 +111,28 @@ def stop_service_table(feeds: Feeds, service_date: str = config.DEFAULT_SERVICE_
     return dedup_grid(stop_rows(day, ok)).select(*OUTPUT_COLUMNS)
 
 
-def stop_service_table_sql() -> str:
-    """Reference SQL (DuckDB) stating the station-route table of 2026-06-01 over the landed tables."""
+def _station_table_steps() -> str:
     import os
 
     with open(os.path.join(os.path.dirname(__file__), "stop_service_table.sql"), encoding="utf-8") as f:
         return f.read()
 
 
+def _over_clean_feeds(sql: str) -> str:
+    """The same statement over feed tables whose cells hold no quotes."""
+    steps = []
+    for table, columns in FEED_COLUMNS.items():
+        sql = re.sub(rf"\bfeed_{table}\b", f"clean_{table}", sql)
+        cells = ", ".join(f"replace({c}, '\"', '') AS {c}" for c in columns)
+        steps.append(f"clean_{table} AS (SELECT dataset_id, row_no, {cells} FROM feed_{table}),")
+    return sql.replace("WITH\n", "WITH\n" + "\n".join(steps) + "\n", 1)
+
+
+def stop_service_table_sql() -> str:
+    """Reference SQL (DuckDB) stating the station-route table of 2026-06-01 over the landed tables."""
+    return _over_clean_feeds(_station_table_steps())
+
+
 def feed_status_sql() -> str:
     """Reference SQL (DuckDB) stating the status ledger of 2026-06-01 over the landed tables."""
     import os
@@ -174,6 +192,6 @@ STEP_SELECTS = {
 
 def step_sql(name: str) -> str:
     """Reference SQL (DuckDB) of one intermediate job: the station table's steps, then its own select."""
-    full = stop_service_table_sql()
-    steps = full[:full.rindex("\nSELECT stop_id,")]
-    return steps + "\n" + STEP_SELECTS[name] + "\n"
+    full = _station_table_steps()
+    sql = full[:full.rindex("\nSELECT stop_id,")] + "\n" + STEP_SELECTS[name] + "\n"
+    return _over_clean_feeds(sql) if name in ("dedup_exact", "dedup_identity") else sql

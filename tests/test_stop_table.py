@@ -34,6 +34,15 @@ def test_golden_details(spark):
     assert other.stop_id_red == "2_M"
 
 
+def test_quotes_go_and_agencies_are_prefixed(spark):
+    quoted = dict(GOLDEN["1"])
+    quoted["stops.txt"] = quoted["stops.txt"].replace("M,avenue de l'église", 'M,"avenue ""de"" l\'église"')
+    rows = {(r.stop_id, r.route_id): r for r in stop_service_table(build_feeds(spark, {"1": quoted, "2": GOLDEN["2"]})).collect()}
+    assert {(r.stop_name, r.agency_id) for r in rows.values()} == {
+        ("Gare De Saint-Denis", "1_A1"), ("Avenue De L'Église", "1_A1"), ("Av. Eglise", "")}
+    assert {key[:2] for key in rows} == {row[:2] for row in EXPECTED_ROWS}
+
+
 def test_status_of_golden_feeds(spark):
     feeds = build_feeds(spark, GOLDEN)
     status = {r.dataset_id: r.result for r in ServiceDay(feeds, "20260601").status.collect()}
