@@ -17,11 +17,12 @@ from railyard.functions.values import agency_lang as lang
 from railyard.functions.values import plain_number, short_id, prefixed
 from railyard.operators import catalog as cat
 from railyard.operators import classifier, cleaning, clusters, coverage, estimates, ingest, journeys, network, overlap, service, shapes
+from railyard.plans import daily
 from railyard.plans import report as rep
 from railyard.plans import snapshot as snap
 from railyard.plans import stop_table, summary
 from railyard.plans.day import ServiceDay
-from railyard.sources import archives
+from railyard.sources import archives, lookups
 from railyard.sources.tables import FEED_COLUMNS, load_authorities, load_catalog, load_feeds, read_table
 from railyard.storage import checkpointed, fresh_folder
 from railyard.streaming import landing
@@ -259,9 +260,11 @@ def dedup_identity(spark, root, service_date=D):
     return stop_table.dedup_identity(rows).select(*_DEDUP_COLUMNS)
 
 
-def stop_service_table(spark, root, service_date=D):
-    """Flagship: station × principal route table of all successful feeds on the date."""
-    return stop_table.stop_service_table(load_feeds(spark, root), service_date)
+def stop_service_table(spark, root, service_date=D, out_root=None):
+    """Flagship: run the service date with all its outputs; return its station × principal route table."""
+    out_root = out_root or fresh_folder(spark, "service-day")
+    daily.run_service_day(load_feeds(spark, root), None, out_root, service_date)
+    return daily.read_output(spark, out_root, "all_stops_data", service_date)
 
 
 # Ingest and validation --------------------------------------------------------
@@ -300,15 +303,18 @@ def required_columns(spark, root):
     return ingest.required_columns(_day(spark, root).picked)
 
 
-def feed_status(spark, root, service_date=D):
-    """Status ledger of every landed or listed feed."""
-    return _day(spark, root, service_date, with_catalog=True).status
+def feed_status(spark, root, service_date=D, snapshot_root=None):
+    """Write the status ledger of every landed or listed feed; return its rows of the date."""
+    snapshot_root = snapshot_root or fresh_folder(spark, "ledger")
+    snap.write_ledger(_day(spark, root, service_date, with_catalog=True).status, snapshot_root, service_date)
+    return snap.read_ledger(spark, snapshot_root, service_date)
 
 
 # Catalogue ----------------------------------------------------------------------
 
-def catalog_resources(spark, root, extract_date="2026-06-01"):
-    return cat.catalog_resources(load_catalog(spark, root), extract_date)
+def catalog_resources(spark, root, service_date=D, out_root=None):
+    """Write the catalogue extract of the date and its repeated ids; return the extract."""
+    return daily.write_catalog_extract(load_catalog(spark, root), out_root or fresh_folder(spark, "catalogue"), service_date)
 
 
 def catalog_flags(spark, root):
@@ -323,8 +329,11 @@ def catalog_duplicate_ids(spark, root):
     return cat.catalog_duplicate_ids(cat.catalog_resources(load_catalog(spark, root)))
 
 
-def catalog_wide(spark, root):
-    return cat.catalog_wide(load_catalog(spark, root))
+def catalog_wide(spark, root, out_root=None):
+    """Write the flat catalogue as CSV; return its rows with their nested columns."""
+    wide = cat.catalog_wide(load_catalog(spark, root))
+    lookups.write_lookup(rep.flatten_nested(wide), f"{out_root or fresh_folder(spark, 'catalogue')}/catalogue_csv")
+    return wide
 
 
 def catalog_distinct_resources(spark, root):
@@ -350,8 +359,11 @@ def missing_by_region(spark, root):
     return coverage.missing_by_region(missing_authorities(spark, root))
 
 
-def authority_coverage(spark, root):
-    return missing_authorities(spark, root).select("aom_manquante", "siren", "region", "agregat")
+def authority_coverage(spark, root, out_root=None):
+    """Write the authorities missing from each aggregate as CSV, with counts per region; return them."""
+    out_root = out_root or fresh_folder(spark, "audit")
+    daily.run_authority_audit(load_catalog(spark, root), load_authorities(spark, root), out_root)
+    return daily.read_missing(spark, out_root)
 
 
 def aggregate_match(spark, root):
@@ -375,8 +387,9 @@ def agency_names(spark, root):
     return rep.agency_names(day.feeds.agency, day.picked, day.manifest)
 
 
-def observed_networks(spark, root, service_date=D):
-    return rep.observed_for(_day(spark, root, service_date, with_catalog=True))
+def observed_networks(spark, root, service_date=D, out_root=None):
+    """Write what was observed of each validated feed on the date, and return it."""
+    return daily.write_observed(_day(spark, root, service_date, with_catalog=True), out_root or fresh_folder(spark, "observed"))
 
 
 def report_dates(spark, root, service_date=D):
@@ -391,18 +404,19 @@ def catalog_observed(spark, root, service_date=D):
         "date_max_observed", "hors_periode")
 
 
-def network_report(spark, root, service_date=D):
-    """One row per catalogue GTFS resource with observed facts and containing aggregate."""
-    res = cat.catalog_resources(load_catalog(spark, root), config.iso_date(service_date))
-    obs = rep.observed_for(_day(spark, root, service_date, with_catalog=True))
-    return rep.network_report(res, obs)
+def network_report(spark, root, service_date=D, out_root=None):
+    """Write the catalogue extract, the observed networks and the report made of them; return the report."""
+    out_root = out_root or fresh_folder(spark, "report")
+    catalog_resources(spark, root, service_date, out_root)
+    observed_networks(spark, root, service_date, out_root)
+    return daily.run_network_report(spark, out_root, service_date)
 
 
 def report_csv_export(spark, root, service_date=D, out_root=None):
     """Write the network report as Parquet and flat CSV; return the CSV as read back."""
     out_root = out_root or fresh_folder(spark, "report")
-    paths = rep.write_report(network_report(spark, root, service_date), out_root, service_date)
-    flat = rep.read_report_csv(spark, paths["csv"])
+    network_report(spark, root, service_date, out_root)
+    flat = rep.read_report_csv(spark, daily.report_csv_path(out_root, service_date))
     return flat.select("dataset_id", "resource_transport_id", "resource_features", "resource_modes",
                        "covered_area", "offer_ids", "offer_names", "legal_owners", "start_date", "end_date",
                        "agregat_resources_id", "service_dates_valid")
@@ -480,12 +494,12 @@ def station_clusters_report(spark, root, service_date=D):
 
 def approx_distinct_stations(spark, root, service_date=D):
     """Estimated distinct stations served per mode on the date."""
-    return estimates.approx_distinct_stations(stop_service_table(spark, root, service_date))
+    return estimates.approx_distinct_stations(stop_table.stop_service_table(load_feeds(spark, root), service_date))
 
 
 def approx_peak_quantiles(spark, root, service_date=D):
     """Approximate median and 90th percentile of peak frequency per mode."""
-    return estimates.approx_peak_quantiles(stop_service_table(spark, root, service_date))
+    return estimates.approx_peak_quantiles(stop_table.stop_service_table(load_feeds(spark, root), service_date))
 
 
 def aggregate_overlap(spark, root, service_date=D):

@@ -1,7 +1,7 @@
 """Which transport authorities of a region are missing from its regional aggregate feed.
 
 The authority list is a fixed reference table (one row per authority of the
-country), so it is broadcast; aggregates and their legal owners come from the
+country), so Spark broadcasts it by itself; aggregates and their legal owners come from the
 catalogue.  The comparison is a join on the region code and an anti join on
 the owners' SIRENs, not a per-aggregate loop.
 """
@@ -32,7 +32,7 @@ def missing_authorities(regions: DataFrame, catalog: DataFrame, authorities: Dat
     owners = (aggs.select("catalog_pos", "resource_pos", F.explode("legal_owners").alias("o"))
               .where(F.col("o.type") == "aom")
               .select("catalog_pos", "resource_pos", F.col("o.siren").alias("siren")))
-    candidates = aggs.join(F.broadcast(authorities), "region_code")
+    candidates = aggs.join(authorities, "region_code")
     return (candidates.join(owners, ["catalog_pos", "resource_pos", "siren"], "left_anti")
             .where(~F.col("siren").isin(*excluded))
             .select("catalog_pos", "resource_pos", F.col("aom_name").alias("aom_manquante"), "siren",
