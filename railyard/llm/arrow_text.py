@@ -21,6 +21,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def sorted_distinct(*values: np.ndarray) -> np.ndarray:
+    """The distinct values of all arrays in order, by sorting: far faster than ``np.unique`` on long arrays."""
+    ranked = np.sort(np.concatenate(values))
+    new = np.ones(len(ranked), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    return ranked[new]
+
+
 def by_bytes(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Deal the rows out anew into batches whose ``column`` holds about ``size`` bytes each.
 
@@ -69,7 +77,7 @@ def cut_at_spaces(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.nd
 
     ``data`` and ``bounds`` are those of ``text_bytes``.  An empty text has no piece.
     """
-    edges = np.union1d(bounds, space_cuts(data))
+    edges = sorted_distinct(bounds, space_cuts(data))
     pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1,
                                    [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
     return pieces, np.searchsorted(edges, bounds)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.arrow_text import by_bytes, pack, text_bytes, unpack
+from railyard.llm.arrow_text import by_bytes, pack, sorted_distinct, text_bytes, unpack
 from railyard.llm.token_counts import PIECES, load_tokenizer, read_vocabulary
 from railyard.sources.tables import table_path
 
@@ -44,7 +44,7 @@ def _slice_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # A text may end inside a run of letters that the next text continues.
     cuts = bounds[(bounds > 0) & (bounds < len(data))]
     cuts = np.unique(cuts[inside[cuts] & inside[cuts + 1]])
-    starts, ends = np.union1d(edges[::2], cuts), np.union1d(edges[1::2], cuts)
+    starts, ends = sorted_distinct(edges[::2], cuts), sorted_distinct(edges[1::2], cuts)
     # Words and the spaces between them are pieces in turn; every other piece is taken.
     offsets = np.stack([starts, ends], 1).reshape(-1).astype(np.int64)
     pieces = pa.Array.from_buffers(pa.large_string(), max(len(offsets) - 1, 0),
@@ -177,7 +177,8 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", block_
     spark = docs.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     wide = load_tokenizer(vocabulary).get_vocab_size() > 1 << 16
-    rows = docs.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("row"), "text")
+    # Both readings below must cut the same blocks, in whatever order rows arrive.
+    rows = docs.select(F.col(key).cast("string").alias("row"), "text").sortWithinPartitions("row", "text")
     words = rows.mapInArrow(_block_words(parts, block_bytes),
                             "part int, block long, steps binary, word array<string>")
     ids = words.groupBy("part").applyInArrow(_encode_words(vocabulary),
@@ -185,7 +186,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", block_
     texts = rows.mapInArrow(_coded_texts(block_bytes), "block long, row array<string>, n_words array<int>, numbers binary")
     placed = texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(
         _place_ids(wide, packed), "row string, ids array<int>" + ", packed binary" * packed)
-    return placed.select(F.nullif("row", F.lit("")).cast(docs.schema[key].dataType).alias(key), *placed.columns[1:])
+    return placed.select(F.col("row").cast(docs.schema[key].dataType).alias(key), *placed.columns[1:])
 
 
 def vocabulary_pieces(vocabulary: bytes) -> list[str]:
