@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.arrow_text import pack, unpack
-from railyard.llm.substring_dedup import BYTE_VALUES, FACTOR, SENT, dealt, in_buckets, received, slices
+from railyard.llm.arrow_text import pack, sorted_distinct, unpack
+from railyard.llm.substring_dedup import BYTE_VALUES, FACTOR, SENT, dealt, distinct_values, in_buckets, received, slices
 from railyard.operators.clusters import connected_labels
 from railyard.sources.tables import table_path
 from railyard.storage import checkpointed
@@ -55,13 +55,13 @@ def ngrams(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     cuts = bounds[(bounds > 0) & (bounds < len(data))]
     cuts = np.unique(cuts[inside[cuts] & inside[cuts + 1]])
-    starts, ends = np.union1d(edges[::2], cuts), np.union1d(edges[1::2], cuts)
+    starts, ends = sorted_distinct(edges[::2], cuts), sorted_distinct(edges[1::2], cuts)
     # A word's fingerprint is a difference of running sums, moved to the same power wherever it stands.
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LOWER[data] * _powers(FACTOR, len(data)), dtype=np.uint64)])
     word = (sums[ends] - sums[starts]) * _powers(pow(FACTOR, -1, 1 << 64), len(data) + 1)[starts]
     word = (word ^ (word >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    document = np.searchsorted(bounds, starts, "right") - 1
-    per_document = np.bincount(document, minlength=n)
+    per_document = np.diff(np.searchsorted(starts, bounds))
+    document = np.repeat(np.arange(n), per_document)
     grams = np.zeros(max(len(word) - words + 1, 0), np.uint64)
     for i in range(words):
         grams = grams * np.uint64(0x94D049BB133111EB) + word[i:len(word) - words + 1 + i]
@@ -89,13 +89,10 @@ def _sets(texts: pa.Table, words: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield rows, *ngrams(data, bounds, words)
 
 
-def _distinct_ngrams(texts: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket's distinct n-grams, and whether several of its documents hold each."""
-    values = np.concatenate([grams for _, grams, _ in _sets(texts, words)])
-    values.sort()
-    new = np.ones(len(values), bool)
-    new[1:] = values[1:] != values[:-1]
-    return values[new], np.diff(np.append(np.flatnonzero(new), len(values))) > 1
+def _distinct_ngrams(sets: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of some sets, whether several documents hold each, and each entry's distinct n-gram."""
+    values, first, last, at = distinct_values(np.concatenate([grams for _, grams, _ in sets]))
+    return values, first != last, at
 
 
 def _how_common(part: pa.Table) -> pa.Table:
@@ -112,13 +109,15 @@ def _how_common(part: pa.Table) -> pa.Table:
 
 def _members(texts: pa.Table, answers: pa.Table, words: int, similar: int) -> pa.Table:
     """One row per document; those that may have a partner carry their rarest n-grams and their fragments."""
-    values, _ = _distinct_ngrams(texts, words)
+    sets = list(_sets(texts, words))
+    _, _, at = _distinct_ngrams(sets)
     rows = sorted(answers.to_pylist(), key=lambda r: r["part"])
     common = np.concatenate([unpack(r["common"], 1) for r in rows]) if rows else np.zeros(0, np.uint8)
     out = {name: [] for name in ("row", "n", "own", "node", "rarest", "fragments")}
     limits = np.array([(i << 64) // FRAGMENTS for i in range(1, FRAGMENTS)], np.uint64)
-    for documents, grams, counts in _sets(texts, words):
-        weight, edges = common[np.searchsorted(values, grams)], np.concatenate([[0], np.cumsum(counts)])
+    weights = np.split(common[at], np.cumsum([len(grams) for _, grams, _ in sets])[:-1])
+    for weight, (documents, grams, counts) in zip(weights, sets):
+        edges = np.concatenate([[0], np.cumsum(counts)])
         for row, a, b in zip(documents, edges, edges[1:]):
             n, held = int(b - a), grams[a:b]
             own = int((weight[a:b] == 1).sum())
@@ -216,7 +215,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similar: int = SIMILA
     texts = in_buckets(docs.select("doc_id", "text")).groupBy("bucket")
 
     def send(key: tuple, bucket: pa.Table) -> pa.Table:
-        return dealt(key[0].as_py(), *_distinct_ngrams(bucket, words), parts)
+        return dealt(key[0].as_py(), *_distinct_ngrams(list(_sets(bucket, words)))[:2], parts)
 
     def judge(key: tuple, bucket: pa.Table, answers: pa.Table) -> pa.Table:
         return _members(bucket, answers, words, similar)
@@ -244,8 +243,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows that share an id are kept or go together; columns stay as they are.
     """
     kept = (similar_documents(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_id")).distinct())
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+            .select(F.col("doc_id").alias("kept_id")).distinct())
+    return docs.alias("d").join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.kept_id")), "left_semi")
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

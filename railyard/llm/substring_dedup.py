@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.arrow_text import pack, text_bytes, unpack
+from railyard.llm.arrow_text import pack, sorted_distinct, text_bytes, unpack
 from railyard.sources.tables import table_path
 
 #: Bytes of a string that counts as a repeat.
@@ -78,14 +78,27 @@ def slices(texts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
         yield rows, data, inner
 
 
-def _strings(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Strings that lie within one document: their starts, documents and representatives."""
+def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Strings that lie within one document, as runs of neighbours with one representative.
+
+    Returns each run's first string, number of strings, document and representative.
+    """
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    starts = np.flatnonzero(document[length - 1:] == document[:len(document) - length + 1])
+        return (*(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.uint64))
     least = sliding_minimum(fingerprints(data, PIECE), length - PIECE + 1)
-    return starts, document[starts], least[starts]
+    begins, sizes = bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0)
+    new = np.ones(len(least) + 1, bool)
+    new[1:-1] = least[1:] != least[:-1]
+    new[begins[sizes > 0]] = True
+    ends = begins + sizes
+    new[ends[sizes > 0]] = True
+    first = np.flatnonzero(new)
+    document = np.searchsorted(bounds, first[:-1], "right") - 1
+    inside = first[:-1] < ends[document]
+    least = least[first[:-1][inside]]
+    # The smallest of many fingerprints is small; mixed once more, representatives are spread evenly again.
+    least = (least ^ (least >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return first[:-1][inside], np.diff(first)[inside], document[inside], least ^ (least >> np.uint64(32))
 
 
 def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -135,29 +148,29 @@ def _bits(answers: pa.Table) -> np.ndarray:
     return np.concatenate(bits).astype(bool) if bits else np.zeros(0, bool)
 
 
-def _representatives(texts: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket's distinct representatives, and whether two of its documents share each."""
-    places, found = texts.column("place").to_numpy(), []
+def _representatives(texts: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, list]:
+    """The bucket's distinct representatives, whether two of its documents share each, and the runs of each slice."""
+    places, runs = texts.column("place").to_numpy(), []
+    held_by = []
     for rows, data, bounds in slices(texts):
-        _, document, least = _strings(data, bounds, length)
-        changes = np.concatenate([[True], (least[1:] != least[:-1]) | (document[1:] != document[:-1])])[:len(least)]
-        found.append((least[changes], places[rows][document[changes]]))
-    least, held_by = (np.concatenate(x) for x in zip(*found))
-    values, first, last, _ = distinct_values(least)  # the bucket's documents come in order
-    return values, held_by[first] != held_by[last]
+        runs.append(_runs(data, bounds, length))
+        held_by.append(places[rows][runs[-1][2]])
+    held_by = np.concatenate(held_by)
+    values, first, last, _ = distinct_values(np.concatenate([r[3] for r in runs]))  # the bucket's documents come in order
+    return values, held_by[first] != held_by[last], runs
 
 
 def _candidates(texts: pa.Table, answers: pa.Table, length: int):
     """Strings whose representative is shared: fingerprint, place and (document row, start) of each."""
-    values, _ = _representatives(texts, length)
+    values, _, runs = _representatives(texts, length)
     shared = values[_bits(answers)]
     places, found = texts.column("place").to_numpy(), []
-    for rows, data, bounds in slices(texts):
-        starts, document, least = _strings(data, bounds, length)
+    for (first, sizes, document, least), (rows, data, bounds) in zip(runs, slices(texts)):
         at = np.searchsorted(shared, least)
-        hit = np.flatnonzero(shared[np.minimum(at, len(shared) - 1)] == least) if len(shared) else np.zeros(0, np.int64)
-        if len(hit):
-            starts, document = starts[hit], document[hit]
+        hit = shared[np.minimum(at, len(shared) - 1)] == least if len(shared) else np.zeros(len(least), bool)
+        if hit.any():
+            first, sizes, document = first[hit], sizes[hit], np.repeat(document[hit], sizes[hit])
+            starts = np.arange(len(document)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
             found.append((fingerprints(data, length)[starts], places[rows][document], rows[document], starts - bounds[document]))
     if not found:
         return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
@@ -210,10 +223,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, digest: bool = False)
     texts = in_buckets(docs.select("doc_id", "text")).groupBy("bucket")
 
     def representatives(key: tuple, bucket: pa.Table) -> pa.Table:
-        return dealt(key[0].as_py(), *_representatives(bucket, length), parts)
+        return dealt(key[0].as_py(), *_representatives(bucket, length)[:2], parts)
 
     def strings(key: tuple, bucket: pa.Table, answers: pa.Table) -> pa.Table:
-        values = np.unique(_candidates(bucket, answers, length)[0])
+        values = sorted_distinct(_candidates(bucket, answers, length)[0])
         return dealt(key[0].as_py(), values, np.zeros(len(values), bool), parts)
 
     def cut(key: tuple, bucket: pa.Table, answers: pa.Table) -> pa.Table:
