@@ -81,19 +81,21 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, count: str
     lines stay unless they lie inside a repeated run.  NULL and empty texts stay as they are, so does every
     other column, and an empty table stays empty.
     """
-    found = repeated_lines(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                                                   F.col("runs").alias("_runs"))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    gone = F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["at"], r["at"] + r["size"] - 1))))
-    step = joined.select(*[docs[c] for c in docs.columns], gone.alias("_gone"))
+    # All columns but the text travel in one, so that none can clash with those made here.
+    given = docs.select("text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("given")).alias("d")
+    found = repeated_lines(docs, min_words).alias("r")
+    joined = given.join(found, F.col("d.given.doc_id").eqNullSafe(F.col("r.doc_id"))
+                        & (F.xxhash64("d.text") == F.col("r.text_hash")), "left")
+    gone = F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["at"], r["at"] + r["size"] - 1))))
+    step = joined.select("text", "given", gone.alias("gone"))
     # A list of one gives the lines a name, so that the text is split once and lines are found by position.
     kept = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda i: F.get(lines, i)))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")), lambda i: F.get(lines, i)))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
         F.array_join(F.element_at(kept, 1), "\n"))
-    columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    columns = [text.alias("text") if c == "text" else F.col("given")[c].alias(c) for c in docs.columns]
     if count:
-        columns.append(F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias(count))
+        columns.append(F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias(count))
     return step.select(*columns)
 
 

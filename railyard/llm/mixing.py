@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.llm.words import word_count
+from railyard.operators.ranking import numbered
 from railyard.sources.tables import table_path
 from railyard.storage import checkpointed
 
@@ -97,15 +98,25 @@ def mixture_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, mixture: f
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mixture, each repeated as often as it is taken; columns stay as they are.
 
-    Rows that share an id share the copies of that id, spread over them in turn.
+    Rows that share an id and a source share the copies planned for them: each takes its even part, and what is
+    left goes to the first of them in order of text, so that as many rows come out as the plan says.
     """
     plan = mixture_plan(docs, **settings)
-    per_id = (plan.groupBy("doc_id", "source").agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
-              .filter("_copies > 0").withColumnsRenamed({"doc_id": "_id", "source": "_source"}))
-    copies = F.ceil(F.col("_copies") / F.col("_rows")).cast("int")
-    joined = docs.join(per_id, docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source")))
-    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-            .select(*[docs[c] for c in docs.columns]))
+    per_id = (plan.groupBy("doc_id", "source").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+              .filter("copies > 0").alias("p"))
+    # The row travels in one column, so that none of its names can clash with those made here.
+    given = docs.select(F.struct("*").alias("given")).alias("d")
+    same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
+    planned = given.join(per_id, same("d.given", "p")).select("given", "doc_id", "source", "copies", "rows")
+    shared = numbered(planned.filter("rows > 1").withColumn("order", F.xxhash64("given.text")),
+                      [F.asc(c) for c in ("source", "doc_id", "order")], "place").alias("s")
+    firsts = shared.groupBy("doc_id", "source").agg(F.min("place").alias("first")).alias("f")
+    turn = F.col("place") - F.col("first")
+    part = F.floor(F.col("copies") / F.col("rows")) + F.when(turn < F.col("copies") % F.col("rows"), 1).otherwise(0)
+    taken = (planned.filter("rows = 1").select("given", F.col("copies").cast("int").alias("times"))
+             .unionByName(shared.join(firsts, same("s", "f")).select("given", part.cast("int").alias("times"))))
+    return (taken.filter("times > 0").select("given", F.explode(F.sequence(F.lit(1), F.col("times"))))
+            .select("given.*"))
 
 
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:

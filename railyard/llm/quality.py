@@ -154,10 +154,13 @@ def is_clean(q: Column) -> Column:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns as they are."""
-    judged = quality_signals(docs.withColumn("_given", F.struct("*")))
+    """The rows of ``docs`` that pass, with their columns as they are, whatever their names.
+
+    Each row is judged by its ``text`` alone: NULL and empty texts fail, and repeated rows stay or go together.
+    """
+    judged = quality_signals(docs.select("text", F.struct("*").alias("given")))
     # A generator drops the others; Spark would copy all signals into a filter and compute them anew for each use.
-    return judged.select(F.inline(F.when(is_clean(F.col("quality")), F.array("_given"))))
+    return judged.select(F.inline(F.when(is_clean(F.col("quality")), F.array("given"))))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
