@@ -95,27 +95,37 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
     first = np.flatnonzero(new)
     document = np.searchsorted(bounds, first[:-1], "right") - 1
     inside = first[:-1] < ends[document]
-    least = least[first[:-1][inside]]
-    # The smallest of many fingerprints is small; mixed once more, representatives are spread evenly again.
-    least = (least ^ (least >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return first[:-1][inside], np.diff(first)[inside], document[inside], least ^ (least >> np.uint64(32))
+    return first[:-1][inside], np.diff(first)[inside], document[inside], least[first[:-1][inside]]
 
 
 def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct values, the first and last entry that holds each, and each entry's distinct value."""
-    order = np.argsort(values, kind="stable")
+    order = np.argsort(values)
     ranked = values[order]
     new = np.ones(len(values), bool)
     new[1:] = ranked[1:] != ranked[:-1]
     first = np.flatnonzero(new)
     at = np.empty(len(values), np.int32)
     at[order] = np.cumsum(new, dtype=np.int32) - 1
-    return ranked[first], order[first], order[np.append(first[1:], len(values))[:len(first)] - 1], at
+    if not len(values):
+        return ranked, order, order, at
+    return ranked[first], np.minimum.reduceat(order, first), np.maximum.reduceat(order, first), at
 
 
-def dealt(bucket: int, values: np.ndarray, marks: np.ndarray, parts: int) -> pa.Table:
-    """Sorted values dealt by range, with a mark each."""
-    edges = np.searchsorted(values, np.array([(i << 64) // parts for i in range(parts)], np.uint64)).tolist() + [len(values)]
+def range_edges(parts: int, width: int = 1) -> np.ndarray:
+    """Where ranges begin that hold equally many values: random ones, of which only the smallest in any ``width``
+    neighbours are kept.
+
+    Of those, the share above a fraction ``u`` of all values follows from how far larger neighbours reach on both sides.
+    """
+    above = np.linspace(1, 0, 1025) ** (4 / width) if width > 1 else np.linspace(1, 0, 1025)
+    share = 1 - above ** width - (width - 1) * (1 - above ** (width + 1)) / (width + 1)
+    return (np.interp(np.arange(parts) / parts * share[-1], share, 1 - above) * 2.0 ** 64).astype(np.uint64)
+
+
+def dealt(bucket: int, values: np.ndarray, marks: np.ndarray, parts: int, width: int = 1) -> pa.Table:
+    """Sorted values dealt by range, with a mark each; ``width`` is that of ``range_edges``."""
+    edges = np.searchsorted(values, range_edges(parts, width)).tolist() + [len(values)]
     rows = [(part, a, b) for part, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
     return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "bucket": pa.array([bucket] * len(rows), pa.int64()),
                      "steps": pa.array([pack(np.diff(values[a:b], prepend=np.uint64(0)), 8) for _, a, b in rows], pa.binary()),
@@ -223,7 +233,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, digest: bool = False)
     texts = in_buckets(docs.select("doc_id", "text")).groupBy("bucket")
 
     def representatives(key: tuple, bucket: pa.Table) -> pa.Table:
-        return dealt(key[0].as_py(), *_representatives(bucket, length)[:2], parts)
+        return dealt(key[0].as_py(), *_representatives(bucket, length)[:2], parts, length - PIECE + 1)
 
     def strings(key: tuple, bucket: pa.Table, answers: pa.Table) -> pa.Table:
         values = sorted_distinct(_candidates(bucket, answers, length)[0])

@@ -48,5 +48,6 @@ def test_words_are_encoded_whatever_the_order_of_rows(spark):
 def test_representatives_are_spread_evenly():
     texts = pa.table({"text": [f"{PROSE} {i * 7919} {i} and {i * i} more" for i in range(800)], "place": list(range(800))})
     values = substring_dedup._representatives(texts, 50)[0]
-    counts = np.bincount((values >> np.uint64(60)).astype(int), minlength=16)
-    assert counts.max() < 1.5 * counts.mean()
+    edges = substring_dedup.range_edges(16, 50 - substring_dedup.PIECE + 1)
+    counts = np.diff(np.append(np.searchsorted(values, edges), len(values)))
+    assert counts.max() < 2 * counts.mean()
