@@ -1,5 +1,7 @@
 """Documents keep every column, also ones named like those that the operators make for themselves."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -46,8 +48,10 @@ def test_words_are_encoded_whatever_the_order_of_rows(spark):
 
 
 def test_representatives_are_spread_evenly():
-    texts = pa.table({"text": [f"{PROSE} {i * 7919} {i} and {i * i} more" for i in range(800)], "place": list(range(800))})
+    rng = random.Random(6)
+    texts = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(300)) for _ in range(60)]
+    texts = pa.table({"text": texts, "place": list(range(60))})
     values = substring_dedup._representatives(texts, 50)[0]
     edges = substring_dedup.range_edges(16, 50 - substring_dedup.PIECE + 1)
     counts = np.diff(np.append(np.searchsorted(values, edges), len(values)))
-    assert counts.max() < 2 * counts.mean()
+    assert counts.max() < 1.2 * counts.mean()
