@@ -95,7 +95,8 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
     first = np.flatnonzero(new)
     document = np.searchsorted(bounds, first[:-1], "right") - 1
     inside = first[:-1] < ends[document]
-    return first[:-1][inside], np.diff(first)[inside], document[inside], least[first[:-1][inside]]
+    return (first[:-1][inside], np.diff(first)[inside].astype(np.int32), document[inside].astype(np.int32),
+            least[first[:-1][inside]])
 
 
 def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -171,19 +172,26 @@ def _representatives(texts: pa.Table, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _candidates(texts: pa.Table, answers: pa.Table, length: int):
-    """Strings whose representative is shared: fingerprint, place and (document row, start) of each."""
+    """Strings whose representative is shared: fingerprint, rank of the document and position in the bucket's bytes.
+
+    There may be as many as bytes, so the numbers are as short as the bucket allows.
+    """
     values, _, runs = _representatives(texts, length)
     shared = values[_bits(answers)]
-    places, found = texts.column("place").to_numpy(), []
+    found, begins = [], text_bytes(texts.column("text").combine_chunks())[1]
+    short = np.uint32 if begins[-1] < 1 << 32 else np.int64
+    # Rows with one id are one document.
+    rank = np.unique(texts.column("place").to_numpy(), return_inverse=True)[1].astype(np.int32)
     for (first, sizes, document, least), (rows, data, bounds) in zip(runs, slices(texts)):
         at = np.searchsorted(shared, least)
         hit = shared[np.minimum(at, len(shared) - 1)] == least if len(shared) else np.zeros(len(least), bool)
         if hit.any():
             first, sizes, document = first[hit], sizes[hit], np.repeat(document[hit], sizes[hit])
             starts = np.arange(len(document)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-            found.append((fingerprints(data, length)[starts], places[rows][document], rows[document], starts - bounds[document]))
+            moved = begins[rows] - bounds[:-1]
+            found.append((fingerprints(data, length)[starts], rank[rows][document], (starts + moved[document]).astype(short)))
     if not found:
-        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
+        return np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, short)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -242,10 +250,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, digest: bool = False)
     def cut(key: tuple, bucket: pa.Table, answers: pa.Table) -> pa.Table:
         kind = answers.column("kind").to_numpy()
         first, second = (answers.filter(pa.array(kind == k)) for k in (1, 2))
-        values, places, rows, starts = _candidates(bucket, first, length)
+        values, rank, positions = _candidates(bucket, first, length)
         _, lowest, _, at = distinct_values(values)
-        gone = _bits(second)[at] | (places > places[lowest][at]) if len(values) else np.zeros(0, bool)
-        return _cut(bucket, rows[gone], starts[gone], length, digest)
+        del values
+        gone = _bits(second)[at] | (rank > rank[lowest][at]) if len(rank) else np.zeros(0, bool)
+        del at
+        return _cut(bucket, positions[gone], length, digest)
 
     shared = texts.applyInArrow(representatives, SENT).groupBy("part").applyInArrow(_shared_elsewhere, ANSWER)
     earlier = (texts.cogroup(shared.groupBy("bucket")).applyInArrow(strings, SENT)
@@ -256,12 +266,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, digest: bool = False)
         cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept {kept}")
 
 
-def _cut(texts: pa.Table, rows: np.ndarray, starts: np.ndarray, length: int, digest: bool) -> pa.Table:
-    """Every text without the strings that start where told."""
+def _cut(texts: pa.Table, at: np.ndarray, length: int, digest: bool) -> pa.Table:
+    """Every text without the strings that start at the given positions of the bucket's bytes."""
     data, bounds = text_bytes(texts.column("text").combine_chunks())
     steps = np.zeros(len(data) + 1, np.int32)
-    at = bounds[rows] + starts  # no string is named twice
-    steps[at] += 1
+    steps[at] += 1  # no string is named twice
     steps[at + length] -= 1
     gone = np.cumsum(steps[:-1]) > 0
     removed, spans, kept = [], [], []
