@@ -6,11 +6,12 @@ fingerprints of every document.  The work runs over fragments and sums up per do
 1. all documents' n-grams meet by fragment, which tells how common each is.  A document with too many
    n-grams of its own has no partner; the rest are few;
 2. two alike documents share one of their rarest n-grams, so only those bring pairs together.  Every
-   document is first paired with the least individual one it meets, which links most large groups at once;
-3. pairs that are still in different groups follow, unless their own n-grams rule them out;
+   document is first paired with the least individual one it meets, its leader, which links most large groups
+   at once;
+3. documents that are unlike their leader are paired with those that differ from it in the same n-grams;
 4. the overlap of a pair is counted in each fragment and summed.
 
-Documents with equal sets are one from the second step on.  No step emits all pairs of a group.
+Documents with equal sets are one from the second step on.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.llm.arrow_text import pack, sorted_distinct, unpack
@@ -31,8 +32,6 @@ from railyard.storage import checkpointed
 
 #: Words in an n-gram, and the least similarity of a link in percent of the union.
 WORDS, SIMILAR = 5, 80
-#: Members of a gram's main group that all others are compared with before everyone is.
-NEXT_LEADERS = 8
 #: Fragments that a document's set is cut into when pairs are compared.
 FRAGMENTS = 4
 
@@ -137,32 +136,78 @@ def _members(texts: pa.Table, answers: pa.Table, words: int, similar: int) -> pa
                      "fragments": pa.array(out["fragments"], pa.list_(pa.binary()))})
 
 
+def _held(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return zip(*([np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("held_a", "held_b")))
+
+
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many n-grams each pair shares in one fragment."""
     for batch in batches:
-        sets = ([np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("held_a", "held_b"))
-        shared = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)]
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("total"), pa.array(shared, pa.int64())],
-                                         ["a", "b", "total", "shared"])
+        shared = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in _held(batch)]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("a", "b", "n_a", "n_b")), pa.array(shared, pa.int64())],
+                                         ["a", "b", "n_a", "n_b", "shared"])
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, similar: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are alike, counted exactly, in both directions."""
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each n-gram of a fragment that only one document of the pair holds."""
+    for batch in batches:
+        grams = [np.setxor1d(a, b, assume_unique=True) for a, b in _held(batch)]
+        rows = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]))
+        found = pa.array(np.concatenate(grams).view(np.int64) if grams else [], pa.int64())
+        yield pa.RecordBatch.from_arrays([*(batch.column(c).take(rows) for c in ("a", "b", "n_a", "n_b")), found],
+                                         ["a", "b", "n_a", "n_b", "gram"])
+
+
+def _side_by_side(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The fragments of the two nodes of each pair ``a, b``."""
     parts = nodes.select("node", "n", F.posexplode("fragments").alias("fragment", "held"))
     side = lambda name: parts.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), "fragment", F.col("held").alias(f"held_{name}"))
-    shared = (pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
-              .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), "held_a", "held_b")
-              .mapInArrow(_overlaps, "a long, b long, total long, shared long")
-              .groupBy("a", "b", "total").agg(F.sum("shared").alias("shared")))
-    alike = shared.filter(100 * F.col("shared") >= similar * (F.col("total") - F.col("shared")))
+    return pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"]).select("a", "b", "n_a", "n_b", "held_a", "held_b")
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, similar: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets are alike, counted exactly, in both directions."""
+    shared = (_side_by_side(pairs, nodes).mapInArrow(_overlaps, "a long, b long, n_a long, n_b long, shared long")
+              .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")))
+    alike = shared.filter(100 * F.col("shared") >= similar * (F.col("n_a") + F.col("n_b") - F.col("shared")))
     return checkpointed(alike.select(F.inline(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
                                                       F.struct(F.col("b").alias("src"), F.col("a").alias("dst"))))), "links")
 
 
-def _may_link(a: str, b: str, similar: int) -> Column:
-    """Whether two sets can be alike, given how many n-grams nobody else holds."""
-    most = F.least(F.col(f"{a}.n") - F.col(f"{a}.own"), F.col(f"{b}.n") - F.col(f"{b}.own"))
-    return 100 * most >= similar * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
+def _still_apart(met: DataFrame, nodes: DataFrame, labels: DataFrame, similar: int) -> DataFrame:
+    """Pairs ``a, b`` of different groups that may be alike, of all that met the same leader.
+
+    Let ``x`` be unlike the leader.  It can be like ``y`` only if both differ from the leader in the same n-grams:
+    in more than half of those in which ``y`` does, if the sizes are equal.  So the rarest differences are enough to
+    bring such pairs together, and documents with unrelated changes rarely meet.  ``d`` counts the differences of a
+    node from its leader; two sets are alike if at most ``(100 - similar) / (100 + similar)`` of their summed sizes
+    differ between them.
+    """
+    label = lambda node, name: labels.select(F.col("id").alias(node), F.col("label").alias(name))
+    members = met.join(label("a", "label"), "a").join(label("b", "main"), "b")
+    split = members.filter("label != main").select("b").distinct()
+    members = checkpointed(members.join(split, "b"), "members-apart")
+    differ = checkpointed(_side_by_side(members.select("a", "b"), nodes)
+                          .mapInArrow(_differences, "a long, b long, n_a long, n_b long, gram long"), "differences")
+    several = differ.groupBy("b", "gram").agg(F.count("*").alias("rows")).filter("rows > 1")
+    changes = (differ.join(several, ["b", "gram"], "left").groupBy("a", "b", "n_a", "n_b")
+               .agg(F.count("*").alias("d"), F.sort_array(F.collect_list(F.when(F.col("rows") > 1, F.struct("rows", "gram")))).alias("common"))
+               .join(members, ["a", "b"]))
+
+    # How many of the rarest differences must be looked at; those that nobody shares come first and need no row.
+    far = F.expr(f"least(d, n_a * {100 - similar} div {similar} + 1)")
+    near = F.least(far, F.expr(f"d - ({100 + similar} * d + {100 - similar} * (n_b - n_a)) div {2 * (100 + similar)}"))
+    keys = checkpointed(changes.withColumn("alone", F.col("d") - F.size("common")).withColumn("near", near)
+                        .withColumn("seen", F.when(F.col("label") != F.col("main"), far).otherwise(F.col("near")) - F.col("alone"))
+                        .filter("seen > 0")
+                        .select("b", "a", F.col("n_a").alias("n"), "d", "alone", "near", "label", "main",
+                                F.posexplode(F.slice("common", F.lit(1), F.col("seen").cast("int"))).alias("place", "key"))
+                        .select("b", "key.gram", "a", "n", "d", "label", "main", "near", (F.col("alone") + F.col("place")).alias("place")), "keys")
+    x, y = keys.filter("label != main").alias("x"), keys.filter("place < near").alias("y")
+    # From the first difference that both have, at most the rest of the shorter list is shared.
+    enough = F.expr(f"{100 + similar} * (x.d + y.d - 2 * least(x.d - x.place, y.d - y.place)) <= {100 - similar} * (x.n + y.n)")
+    return (x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.gram") == F.col("y.gram")) & (F.col("x.label") != F.col("y.label")) & enough)
+            .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct())
 
 
 def _groups(nodes: DataFrame, similar: int) -> DataFrame:
@@ -170,37 +215,13 @@ def _groups(nodes: DataFrame, similar: int) -> DataFrame:
     keys = checkpointed(nodes.select("node", "n", "own", F.explode("rarest").alias("gram")), "rarest")
     individual = F.struct((F.col("own") / F.col("n")).alias("share"), F.col("node").alias("leader"))
     leaders = keys.groupBy("gram").agg(F.min(individual).alias("first"), F.count("*").alias("rows")).filter("rows > 1")
-    met = (keys.join(leaders, "gram").filter("node != first.leader")
-           .select(F.col("node").alias("a"), F.col("first.leader").alias("b")).distinct())
+    met = checkpointed(keys.join(leaders, "gram").filter("node != first.leader")
+                       .select(F.col("node").alias("a"), F.col("first.leader").alias("b")).distinct(), "met")
     links = _links(met, nodes, similar)
     vertices = nodes.select(F.col("node").alias("id"))
     labels = connected_labels(vertices, links)
-
-    # Who is still apart from a gram's main group meets its least individual members, then everyone.
-    for members in (NEXT_LEADERS, None):
-        apart = _apart(keys, labels)
-        others = apart.filter("label != main").alias("x")
-        if members:  # one of each residue class, which a plain minimum finds
-            least = F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "node", "n", "own", "label")).alias("least")
-            apart = (apart.filter("label = main").groupBy("gram", F.pmod("node", F.lit(members))).agg(least)
-                     .select("gram", "least.*"))
-        left = (others.join(apart.alias("y"), "gram")
-                .filter((F.col("x.label") != F.col("y.label")) & _may_link("x", "y", similar))
-                .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-        more = _links(left, nodes, similar)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = connected_labels(vertices, links)
-    return labels
-
-
-def _apart(keys: DataFrame, labels: DataFrame) -> DataFrame:
-    """The nodes that share a gram with another group, each with the label of the gram's main group."""
-    labelled = keys.join(labels.withColumnRenamed("id", "node"), "node")
-    sizes = labelled.groupBy("gram", "label").agg(F.count("*").alias("rows"))
-    main = (sizes.groupBy("gram").agg(F.max(F.struct("rows", "label")).alias("most"), F.count("*").alias("labels"))
-            .filter("labels > 1").select("gram", F.col("most.label").alias("main")))
-    return labelled.join(main, "gram")
+    more = _links(_still_apart(met, nodes, labels, similar), nodes, similar)
+    return labels if more.isEmpty() else connected_labels(vertices, links.unionByName(more))
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, similar: int = SIMILAR) -> DataFrame:

@@ -153,7 +153,8 @@ def test_repeated_strings_go(docs, rows, empty, monkeypatch):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
-def test_near_duplicate_groups(docs, rows, empty):
+def similar_groups(rows):
+    """``doc_id, set size, smallest id of the group`` by comparing all pairs; a NULL id is the smallest."""
     def grams(text, n=4):
         words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
         return {tuple(words[a:a + n]) for a in range(max(len(words) - n + 1, 1))} if words else set()
@@ -162,12 +163,17 @@ def test_near_duplicate_groups(docs, rows, empty):
     group = list(range(len(sets)))
     for a, (_, x) in enumerate(sets):
         for b, (_, y) in enumerate(sets[:a]):
-            if x and y and 100 * len(x & y) >= 85 * len(x | y):
+            if group[a] != group[b] and x and y and 100 * len(x & y) >= 85 * len(x | y):
                 group = [group[b] if g == group[a] else g for g in group]
     want = []
     for (i, x), g in zip(sets, group):
         least = min(j for (j, _), h in zip(sets, group) if h == g)
         want.append((None if i == -(1 << 63) else i, len(x), None if least == -(1 << 63) else least))
+    return want
+
+
+def test_near_duplicate_groups(docs, rows, empty):
+    want = similar_groups(rows)
     got = near_duplicates.similar_documents(docs, words=4, similar=85)
     assert ordered(map(tuple, got.collect())) == ordered(want) and any(r[0] != r[2] for r in want)
     left = near_duplicates.without_near_duplicates(docs)
@@ -175,6 +181,28 @@ def test_near_duplicate_groups(docs, rows, empty):
     assert near_duplicates.similar_documents(empty).count() == 0
 
 
+def test_near_duplicates_in_large_families(spark):
+    """Made up: versions of a few texts, changed by so much that many are unlike the first but like each other."""
+    rng = random.Random(11)
+    word = lambda: f"w{rng.randint(0, 60)}"
+    texts = []
+    for _ in range(4):
+        family = [[word() for _ in range(rng.choice((60, 150)))]]
+        for _ in range(120):
+            version = list(rng.choice(family[:rng.choice((1, 3, len(family)))]))
+            for _ in range(rng.randint(1, 7)):
+                at = rng.randrange(len(version))
+                version[at:at + rng.choice((0, 1, 1, 2))] = [word() for _ in range(rng.choice((0, 1, 1, 3)))]
+            family.append(version)
+        texts += family
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    want = similar_groups(rows)
+    sizes = Counter(least for *_, least in want)
+    assert len(sizes) > 40 and sum(n > 1 for n in sizes.values()) > 10
+    got = near_duplicates.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), words=4, similar=85)
+    assert ordered(map(tuple, got.collect())) == ordered(want)
+
+
 def test_mixture_reaches_its_targets(spark, docs, empty):
     rng = random.Random(3)
     sized = [(i, "w " * rng.randint(1, 60), "abc"[i % 3] if i % 10 else None) for i in range(3000)]
