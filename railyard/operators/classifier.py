@@ -5,7 +5,9 @@ colour, its agency's name, and the shape of its timetable (trips, calls per
 trip, trip duration, on-demand share).  Timetable features are aggregated per
 trip and then per route, so the large stop-times table is reduced before any
 join.  The model is Spark ML's multinomial logistic regression on hashed words
-plus scaled numbers; a fixed hash of the route key holds out one fifth.
+plus scaled numbers.  A fixed hash of the route key deals routes into five folds:
+one is held out to score the model, the others choose how strongly it is
+regularised, since a small feed set has far fewer routes than words.
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (HashingTF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer,
                                 VectorAssembler)
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,8 @@ from railyard.functions.values import mode_category
 from railyard.operators.network import first_routes
 
 NUMERIC = ["log_trips", "calls_per_trip", "log_minutes", "on_demand_share", "short_name_len"]
+#: Folds that routes are dealt into, and the penalties tried; of equally good ones the first is taken.
+FOLDS, PENALTIES = 5, [1.0, 0.1, 0.01]
 
 
 def _seconds(t):
@@ -65,13 +71,14 @@ def route_features(routes: DataFrame, trips: DataFrame, stop_times: DataFrame, a
                     F.when(mode != config.UNKNOWN_MODE, mode).alias("mode")))
 
 
-def holdout(df: DataFrame, folds: int = 5) -> DataFrame:
-    """Marks the fifth of routes whose hash of '<feed>_<route>' falls in fold 0."""
+def holdout(df: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Deals routes into folds by the hash of '<feed>_<route>' and marks fold 0 as held out."""
     key = F.concat(F.col("dataset_id"), F.lit("_"), F.col("route_id"))
-    return df.withColumn("held_out", F.pmod(F.xxhash64(key), F.lit(folds)) == 0)
+    return (df.withColumn("fold", F.pmod(F.xxhash64(key), F.lit(folds)).cast("int"))
+            .withColumn("held_out", F.col("fold") == 0))
 
 
-def _pipeline() -> Pipeline:
+def _preparation() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="mode", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}_]+"),
@@ -79,11 +86,25 @@ def _pipeline() -> Pipeline:
         VectorAssembler(inputCols=NUMERIC, outputCol="num"),
         StandardScaler(inputCol="num", outputCol="num_scaled"),
         VectorAssembler(inputCols=["tf", "num_scaled"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
-                           family="multinomial"),
     ])
 
 
+def _fit(ready: DataFrame):
+    """The regression with the penalty that does best over the folds of the training rows.
+
+    Where some fold is empty there are too few routes to compare, and the strongest penalty is taken.
+    """
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=PENALTIES[0],
+                                    family="multinomial")
+    ready = ready.select("features", "label", (F.col("fold") - 1).alias("fold"))
+    if ready.select("fold").distinct().count() < FOLDS - 1:
+        return regression.fit(ready)
+    search = CrossValidator(estimator=regression, numFolds=FOLDS - 1, foldCol="fold", parallelism=4,
+                            estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, PENALTIES).build(),
+                            evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
+    return search.fit(ready).bestModel
+
+
 @dataclass
 class ModeModel:
     model: PipelineModel
@@ -96,7 +117,8 @@ def train(features: DataFrame) -> ModeModel:
     known = holdout(features.where(F.col("mode").isNotNull()))
     train_rows = known.where(~F.col("held_out"))
     test_rows = known.where("held_out")
-    model = _pipeline().fit(train_rows)
+    preparation = _preparation().fit(train_rows)
+    model = PipelineModel([*preparation.stages, _fit(preparation.transform(train_rows))])
     labels = model.stages[0].labels
     scored = model.transform(test_rows)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
