@@ -94,7 +94,7 @@ def _fit(ready: DataFrame):
 
     Where some fold is empty there are too few routes to compare, and the strongest penalty is taken.
     """
-    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=PENALTIES[0],
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=PENALTIES[0],
                                     family="multinomial")
     ready = ready.select("features", "label", (F.col("fold") - 1).alias("fold"))
     if ready.select("fold").distinct().count() < FOLDS - 1:
