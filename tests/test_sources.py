@@ -2,12 +2,13 @@
 
 import json
 import os
+import zipfile
 
 import pytest
 
 from railyard.operators.catalog import catalog_wide
 from railyard.plans.report import flatten_nested
-from railyard.sources import lookups
+from railyard.sources import archives, lookups
 from railyard.sources.tables import AUTHORITIES_SCHEMA, load_catalog, read_catalog_json
 
 AUTHORITIES = [("012345678", 'Île "de", France', "01", " space kept ", None), ("2", "line\nbreak\r\nand\rmore", "94", "é,;\t#", "x"),
@@ -50,3 +51,13 @@ def test_pages_keep_the_order_of_the_listing(spark, scratch_dir):
     got = read_catalog_json(spark, scratch_dir).orderBy("catalog_pos").collect()
     assert [r.id for r in got] == [f"{page}.{place}" for page in range(12) for place in range(11 - page % 3)]
     assert len({r.catalog_pos for r in got}) == len(got)
+
+
+def test_misnamed_kind_of_exception(spark, scratch_dir):
+    for feed, text in (("1", "service_id,date,exception_date\nS,20260601,2\n"),
+                       ("2", "service_id,date,exception_date,exception_type\nS,20260601,x,1\n")):
+        os.makedirs(f"{scratch_dir}/{feed}")
+        with zipfile.ZipFile(f"{scratch_dir}/{feed}/gtfs.zip", "w") as archive:
+            archive.writestr("calendar_dates.txt", text)
+    got = archives.read_landing(spark, scratch_dir).calendar_dates
+    assert sorted(map(tuple, got.select("dataset_id", "date", "exception_type").collect())) == [("1", "20260601", "2"), ("2", "20260601", "1")]
