@@ -1,6 +1,9 @@
 """Large tables are dealt to more tasks as they grow, with the same rows."""
 
+from feedkit import build_feeds
+from golden import GOLDEN
 from railyard.operators import cleaning
+from railyard.plans.day import ServiceDay
 
 
 def test_stop_times_get_tasks_by_their_rows(spark, monkeypatch):
@@ -12,3 +15,10 @@ def test_stop_times_get_tasks_by_their_rows(spark, monkeypatch):
     for result in (cleaning.stop_time_defaults(rows), cleaning.distinct_rows(rows)):
         assert result.rdd.getNumPartitions() == 20
         assert result.count() == result.select("trip_id").distinct().count() == 100
+
+
+def test_calls_of_a_day_too(spark, monkeypatch, capsys):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1)
+    feeds = build_feeds(spark, GOLDEN)
+    ServiceDay(feeds, "20260601").calls.explain()
+    assert f", {feeds.stop_times.count()}), REPARTITION_BY_NUM" in capsys.readouterr().out
