@@ -22,3 +22,14 @@ def test_calls_of_a_day_too(spark, monkeypatch, capsys):
     feeds = build_feeds(spark, GOLDEN)
     ServiceDay(feeds, "20260601").calls.explain()
     assert f", {feeds.stop_times.count()}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_tasks_are_bounded_by_rows_as_soon_as_every_core_has_one(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        dealt = cleaning.spread(spark.range(200).selectExpr("id % 40 AS trip_id"), "trip_id")
+        assert dealt.rdd.getNumPartitions() == 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
