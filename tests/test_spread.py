@@ -33,3 +33,14 @@ def test_tasks_are_bounded_by_rows_as_soon_as_every_core_has_one(spark, monkeypa
         assert dealt.rdd.getNumPartitions() == 20
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_calls_are_not_dealt_by_route(spark, capsys):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ServiceDay(build_feeds(spark, GOLDEN), "20260601").calls.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    last = next(line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line)
+    assert "stop_id" in last and "route_id" not in last
