@@ -44,3 +44,15 @@ def test_calls_are_not_dealt_by_route(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
     last = next(line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line)
     assert "stop_id" in last and "route_id" not in last
+
+
+def test_distinct_stop_times_stay_side_by_side_by_trip(spark, capsys):
+    rows = spark.createDataFrame([("a", 1, "t", "s"), ("a", 2, "t", "s"), ("a", 3, None, "s"), ("a", 4, None, "s"), ("a", 5, None, None),
+                                  ("a", 6, "", "s"), ("a", 7, "", "s"), ("b", 1, "t", "s")],
+                                 "dataset_id string, row_no long, trip_id string, stop_id string")
+    result = cleaning.distinct_rows(rows)
+    assert sorted(map(str, result.collect())) == sorted(map(str, rows.drop("row_no").distinct().collect()))
+    assert result.count() == 5
+    result.explain()
+    exchange = next(line for line in capsys.readouterr().out.splitlines() if "REPARTITION" in line)
+    assert "trip_id" in exchange and "stop_id" not in exchange
