@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.values import time_seconds, whole_number
+from railyard.operators.cleaning import ROWS_PER_TASK
 from railyard.operators.network import is_peak
-from railyard.storage import checkpointed
+from railyard.storage import bucketed, checkpointed
 
 #: The GTFS code of calls at which one may not board (pickup) or leave (drop-off).
 NOT_AVAILABLE = "1"
@@ -36,12 +37,18 @@ def timed_calls(calls: DataFrame) -> DataFrame:
     return checkpointed(timed, "timed-calls")
 
 
-def ride(calls: DataFrame, reached: DataFrame) -> DataFrame:
-    """Earliest arrival at each station after one ride from ``reached`` (``dataset_id, station_id, arrival``)."""
-    boarded = (calls.where("boards").join(reached, ["dataset_id", "station_id"]).where("time >= arrival")
-               .groupBy("dataset_id", "trip_id", "place").agg(F.min("time").alias("boarded_at")))
+def ride(at_stations: DataFrame, on_trips: DataFrame, reached: DataFrame, parts: int) -> DataFrame:
+    """Earliest arrival at each station after one ride from ``reached`` (``dataset_id, station_id, arrival, before``).
+
+    Both tables hold the same calls, stored by station and by trip in ``parts`` parts.  Calls from the station's
+    arrival of ``before`` on were boarded when that was found, so only earlier ones are boarded now.
+    """
+    boarded = (at_stations.where("boards").join(reached, ["dataset_id", "station_id"])
+               .where("time >= arrival AND (before IS NULL OR time < before)")
+               .select("dataset_id", "trip_id", "place", F.col("time").alias("boarded_at"))
+               .repartition(parts, "dataset_id", "trip_id"))
     trips = boarded.select("dataset_id", "trip_id").distinct()
-    stations = (calls.where("leaves").join(trips, ["dataset_id", "trip_id"], "left_semi")
+    stations = (on_trips.where("leaves").join(trips, ["dataset_id", "trip_id"], "left_semi")
                 .select("dataset_id", "trip_id", "station_id", "place", "time"))
     # Along a trip, the earliest boarding at any earlier place decides whether one can leave at a call.
     earlier = Window.partitionBy("dataset_id", "trip_id").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
@@ -57,15 +64,18 @@ def earliest_arrivals(calls: DataFrame, origins: DataFrame, start: int) -> DataF
     ``calls`` are the timed calls of a day, ``origins`` one station per feed (``dataset_id, station_id``) where the
     traveller is at ``start`` (seconds after midnight).  A change takes no time, and feeds are not connected.
     """
-    calls = calls.where(F.col("place").isNotNull() & (F.col("time") >= start))
+    calls = calls.where(F.col("place").isNotNull() & (F.col("time") >= start)).drop("is_peak")
     origins = checkpointed(origins, "origins")
     reached = checkpointed(origins.select("dataset_id", "station_id", F.lit(start).cast("long").alias("arrival"),
-                                          F.lit(True).alias("is_new")), "arrivals")
-    while not (latest := reached.where("is_new")).isEmpty():
-        after = ride(calls, latest.drop("is_new")).withColumnRenamed("arrival", "next")
-        sooner = F.col("arrival").isNull() | (F.col("next") < F.col("arrival"))
-        reached = checkpointed(reached.drop("is_new").join(after, ["dataset_id", "station_id"], "full").select(
-            "dataset_id", "station_id", F.least("arrival", "next").alias("arrival"),
-            F.coalesce(sooner, F.lit(False)).alias("is_new")), "arrivals")
+                                          F.lit(None).cast("long").alias("before"), F.lit(True).alias("is_new")), "arrivals")
+    parts = max(calls.sparkSession.sparkContext.defaultParallelism, -(-calls.count() // ROWS_PER_TASK))
+    # Every round reads all calls, so they are dealt once, not in every round.
+    with bucketed(calls, parts, "dataset_id", "station_id") as at_stations, bucketed(calls, parts, "dataset_id", "trip_id") as on_trips:
+        while not (latest := reached.where("is_new")).isEmpty():
+            after = ride(at_stations, on_trips, latest.drop("is_new"), parts).withColumnRenamed("arrival", "next")
+            sooner = F.col("arrival").isNull() | (F.col("next") < F.col("arrival"))
+            reached = checkpointed(reached.drop("is_new", "before").join(after, ["dataset_id", "station_id"], "full").select(
+                "dataset_id", "station_id", F.least("arrival", "next").alias("arrival"), F.col("arrival").alias("before"),
+                F.coalesce(sooner, F.lit(False)).alias("is_new")), "arrivals")
     return (reached.join(origins.withColumnRenamed("station_id", "origin_station_id"), "dataset_id")
             .select("dataset_id", "station_id", "origin_station_id", (F.col("arrival") - start).alias("travel_seconds")))

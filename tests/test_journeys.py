@@ -3,6 +3,7 @@
 import random
 
 from railyard.operators import journeys
+from railyard.storage import bucketed
 
 COLUMNS = ("dataset_id string, trip_id string, station_id string, stop_sequence string, arrival_time string, "
            "pickup_type string, drop_off_type string")
@@ -64,3 +65,13 @@ def test_equals_a_plain_search(spark):
 
 def test_no_calls(spark):
     assert arrivals(spark, []) == {}
+
+
+def test_calls_are_dealt_once_for_all_rounds(spark, capsys):
+    calls = spark.range(100).selectExpr("id % 7 AS trip_id", "id AS place")
+    with bucketed(calls, 4, "trip_id") as stored:
+        joined = stored.join(stored.groupBy("trip_id").count().hint("merge"), "trip_id")
+        joined.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert joined.count() == 100
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("railyard_")]
