@@ -3,7 +3,7 @@
 from feedkit import build_feeds
 from golden import GOLDEN
 from railyard.operators import cleaning
-from railyard.plans.day import ServiceDay
+from railyard.plans.day import ServiceDay, service_groups
 
 
 def test_stop_times_get_tasks_by_their_rows(spark, monkeypatch):
@@ -56,3 +56,14 @@ def test_distinct_stop_times_stay_side_by_side_by_trip(spark, capsys):
     result.explain()
     exchange = next(line for line in capsys.readouterr().out.splitlines() if "REPARTITION" in line)
     assert "trip_id" in exchange and "stop_id" not in exchange
+
+
+def test_dates_can_share_their_counted_calls(spark):
+    feeds = build_feeds(spark, GOLDEN)
+    dates = ["20260525", "20260601"]
+    shared = service_groups(feeds, dates)
+    for date in dates:
+        alone = ServiceDay(feeds, date).groups
+        rolled = ServiceDay(feeds, date, by_service=shared).groups
+        assert sorted(map(str, rolled.select(alone.columns).collect())) == sorted(map(str, alone.collect()))
+    assert ServiceDay(feeds, "20260601", by_service=shared).groups.count() > 0
