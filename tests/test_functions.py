@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from railyard.functions.text import clean_column_name, reduce_stop_name, slugify, title_case
+from railyard.functions.text import clean_column_name, fold_accents, reduce_stop_name, slugify, title_case
 from railyard.functions.values import (agency_lang, arrival_hour, geo_rank, mode_category, mode_priority,
                                        plain_number, region_code, report_date, short_id)
+from railyard.operators.network import is_peak
 
 
 def apply(spark, fn, values, dtype="string"):
@@ -19,6 +20,20 @@ def test_reduce_stop_name(spark):
         "av eglise", "av eglise", "ch moulin", "rte est"]
 
 
+def test_accents_fold_in_plain_and_other_text(spark):
+    assert apply(spark, fold_accents, ["Évry", "e\u0301té", "ﬁn ½", "Łódź", "駅 é", "plain", None]) == [
+        "Evry", "ete", "fin 1⁄2", "Łodz", "駅 e", "plain", None]
+
+
+def test_peak_test_works_out_the_hour_once(spark, capsys):
+    calls = spark.createDataFrame([("0", "0", t) for t in ("07:10:00", " 8:59", "+7:00:00", "٠٧:00", "25:10:00", "7h30", "09:00:00")],
+                                  "pickup_type string, drop_off_type string, arrival_time string")
+    peak = calls.where(is_peak(7, 8))
+    assert [r.arrival_time for r in peak.collect()] == ["07:10:00", " 8:59"]
+    peak.explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
+
+
 def test_slug_keeps_letters_only(spark):
     assert apply(spark, slugify, ["Quai 1", "Quai 2", "  A_B--c  "]) == ["quai", "quai", "a b c"]
 
